@@ -8,13 +8,27 @@ the operators of this package and leaves execution to the caller.
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions import cleaning as C
+from spendlake.functions.sql_functions import register_cleaning_functions as register_sql_cleaning_functions
+from spendlake.operators import checks as K
+from spendlake.operators import profile as P
+from spendlake.operators import sketches as S
+from spendlake.operators.quantiles import approx_percentile
+from spendlake.plans import quality as Qy
+from spendlake.plans import reports as R
+from spendlake.plans import warehouse as W
 from spendlake.plans.model import SpendModel
-from spendlake.schema import TRIMMED_TEXT_COLUMNS
-from spendlake.sources.tables import read_raw
+from spendlake.schema import EXPORT_COLUMNS, TRIMMED_TEXT_COLUMNS
+from spendlake.sources import exports as X
+from spendlake.sources.tables import COLUMN_MAP_TABLE, EXPORT_FILES_TABLE, read_raw, read_table
+
+_LOG = logging.getLogger(__name__)
 
 
 def _model(spark: SparkSession, root: str) -> SpendModel:
@@ -228,3 +242,204 @@ def supplier_spend_by_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
 
 def department_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).department_quality_summary()
+
+
+# -- profiling of the raw export columns ----------------------------------------------
+
+
+def _raw_export(spark: SparkSession, root: str) -> DataFrame:
+    return read_raw(spark, root).select(*EXPORT_COLUMNS)
+
+
+def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    return P.profile_columns(_raw_export(spark, root), EXPORT_COLUMNS)
+
+
+def top_values(spark: SparkSession, root: str) -> DataFrame:
+    return P.top_values(_raw_export(spark, root), EXPORT_COLUMNS, k=10)
+
+
+def column_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return P.column_anomalies(_raw_export(spark, root), EXPORT_COLUMNS)
+
+
+def date_format_census(spark: SparkSession, root: str) -> DataFrame:
+    return P.date_format_census(_raw_export(spark, root), EXPORT_COLUMNS)
+
+
+def price_sanity(spark: SparkSession, root: str) -> DataFrame:
+    return P.price_sanity(_raw_export(spark, root), ["unit_price", "total_price"])
+
+
+def supplier_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return P.name_variants(_raw_export(spark, root), "supplier_code", "supplier_name", top_n=5)
+
+
+def duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
+    return P.duplicate_summary(_raw_export(spark, root), EXPORT_COLUMNS)
+
+
+def approx_profile_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct counts per column from fixed-size sketches (exact for small columns)."""
+    return P.approx_distinct(_raw_export(spark, root), EXPORT_COLUMNS)
+
+
+def approx_top_values(spark: SparkSession, root: str) -> DataFrame:
+    """Ten most frequent values per column from bounded per-task summaries."""
+    return S.frequent_values(_raw_export(spark, root), EXPORT_COLUMNS, k=10)
+
+
+def approx_price_outlier_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """99.9th percentile of accepted totals from a bounded-memory quantile sketch."""
+    staged = _model(spark, root).staged
+    est = approx_percentile(staged, "total_price", 0.999).first()
+    threshold = est["threshold"]
+    above = F.count_if(F.col("total_price").cast("double") > F.lit(threshold))
+    return staged.agg(
+        F.lit(est["n_values"]).cast("bigint").alias("n_values"),
+        F.lit(threshold).cast("double").alias("threshold"),
+        F.when(F.lit(threshold).isNotNull(), above).cast("bigint").alias("outlier_rows"),
+    )
+
+
+# -- checks and reports -------------------------------------------------------------------
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    m = _model(spark, root)
+    return Qy.foreign_key_report(m.tables(), m.raw)
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    m = _model(spark, root)
+    return Qy.unique_key_report(m.tables(), m.raw)
+
+
+def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    return Qy.required_column_report(_model(spark, root).tables())
+
+
+def check_functional_dependency(spark: SparkSession, root: str) -> DataFrame:
+    return Qy.functional_dependency_report(_model(spark, root).tables())
+
+
+def reconcile_stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Layer counts; raises when raw rows differ from accepted plus rejected."""
+    counts = Qy.reconcile_counts(_model(spark, root))
+    Qy.assert_balanced(counts)
+    return counts
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return Qy.quality_report(_model(spark, root))
+
+
+def check_creation_date_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return Qy.creation_date_coverage(_model(spark, root).staged)
+
+
+def check_column_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return Qy.column_agreement(_model(spark, root).staged)
+
+
+def dependency_audit(spark: SparkSession, root: str) -> DataFrame:
+    return Qy.dependency_audit(_model(spark, root).staged)
+
+
+# -- export files ----------------------------------------------------------------------
+
+
+def _export_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, root, EXPORT_FILES_TABLE), read_table(spark, root, COLUMN_MAP_TABLE)
+
+
+def check_export_headers(spark: SparkSession, root: str) -> DataFrame:
+    files, column_map = _export_tables(spark, root)
+    return X.header_report(files, column_map)
+
+
+def count_physical_lines(spark: SparkSession, root: str) -> DataFrame:
+    files, _ = _export_tables(spark, root)
+    return X.line_report(files)
+
+
+def load_export_files(
+    spark: SparkSession, files: DataFrame, column_map: DataFrame, raw_folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Parse export files, write the raw table (replacing an earlier load), list refusals.
+
+    Returns (raw rows as written, refused files with reasons).
+    """
+    loaded, refused = X.parse_exports(files, column_map)
+    written = W.write_table(loaded, raw_folder)
+    return written, refused
+
+
+def load_raw_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Load every well-formed export file verbatim into the raw table."""
+    files, column_map = _export_tables(spark, root)
+    target = W.shared_folder(spark, "spendlake-raw-load")
+    loaded, refused = load_export_files(spark, files, column_map, target)
+    for r in refused.collect():
+        _LOG.warning("refused export file %s: %s", r["file_name"], r["reason"])
+    return loaded
+
+
+def read_export_for_profile(spark: SparkSession, root: str) -> DataFrame:
+    files, column_map = _export_tables(spark, root)
+    return X.parse_exports_leniently(files, column_map)
+
+
+def profile_raw_export(spark: SparkSession, root: str) -> DataFrame:
+    """One dataset report over the leniently read export files, also written as Parquet."""
+    files, column_map = _export_tables(spark, root)
+    folder = os.path.join(W.shared_folder(spark, "spendlake-reports"), W.new_run_id())
+    # The parsed records are written once, so the sections do not re-parse the files.
+    records = W.write_table(X.parse_exports_leniently(files, column_map).select(*EXPORT_COLUMNS), os.path.join(folder, "records"))
+    report = R.dataset_report(records, X.line_report(files))
+    return W.write_table(report, os.path.join(folder, "report"))
+
+
+# -- warehouse ---------------------------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession) -> str:
+    return W.shared_folder(spark, "spendlake-warehouse")
+
+
+def refresh_warehouse(spark: SparkSession, root: str, stage: str = "all") -> DataFrame:
+    """Refresh every layer up to ``stage`` from the raw table; row counts per written table."""
+    return W.refresh_warehouse(spark, read_raw(spark, root), _warehouse(spark), stage=stage)
+
+
+def build_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh through the marts and return the row counts of the star-schema tables."""
+    report = W.refresh_warehouse(spark, read_raw(spark, root), _warehouse(spark), stage="all")
+    return report.filter(F.col("layer") == "marts")
+
+
+def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register every table and spend view for SQL; row count of each through SQL."""
+    names = W.register_views(spark, _model(spark, root).tables())
+    return K.union_all([spark.sql(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}") for n in names])
+
+
+def export_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the star schema as Parquet and CSV files; paths and row counts."""
+    tables = _model(spark, root).tables()
+    folder = os.path.join(W.shared_folder(spark, "spendlake-export"), W.new_run_id())
+    parquet = W.export_tables(tables, os.path.join(folder, "parquet"), "parquet").withColumn("format", F.lit("parquet"))
+    csv = W.export_tables(tables, os.path.join(folder, "csv"), "csv").withColumn("format", F.lit("csv"))
+    return parquet.unionByName(csv)
+
+
+def register_cleaning_functions(spark: SparkSession, root: str) -> DataFrame:
+    """Register the cleaning SQL functions and apply them to every raw row through SQL."""
+    register_sql_cleaning_functions(spark)
+    read_raw(spark, root).createOrReplaceTempView("po_raw")
+    return spark.sql(
+        """SELECT raw_row_id, safe_numeric(quantity) AS quantity, parse_money(unit_price) AS unit_price,
+                  parse_money(total_price) AS total_price, repair_mojibake(trim(supplier_name)) AS supplier_name,
+                  collapse_whitespace(repair_mojibake(item_name)) AS item_name
+           FROM po_raw"""
+    )

@@ -63,13 +63,15 @@ def parsed_values() -> dict[str, Column]:
     return out
 
 
-def parse_export(raw: DataFrame, keep_digest: bool = True) -> DataFrame:
+def parse_export(raw: DataFrame, keep_digest: bool = True, extra: dict[str, Column] | None = None) -> DataFrame:
     """Parse raw rows into staging columns plus the routing columns.
 
     Returns every staging column, ``_is_rejected``, ``_reject_reason``, one
     ``_failed_<column>`` flag per hard check and, when ``keep_digest``, the
     digest of the 32 verbatim export columns used to find exact copies.
+    ``extra`` adds further columns computed from the raw row.
     """
+    extra = extra or {}
     values = parsed_values()
     check_cols = [c for c, _, _ in HARD_CHECKS]
     select = [F.col("raw_row_id")]
@@ -77,6 +79,7 @@ def parse_export(raw: DataFrame, keep_digest: bool = True) -> DataFrame:
     select += [F.col(c).alias(f"_raw_{c}") for c in check_cols]
     if keep_digest:
         select.append(row_digest(EXPORT_COLUMNS).alias(ROW_DIGEST))
+    select += [v.alias(k) for k, v in extra.items()]
     parsed = raw.select(*select)
 
     failed: dict[str, Column] = {}
@@ -95,6 +98,7 @@ def parse_export(raw: DataFrame, keep_digest: bool = True) -> DataFrame:
     return parsed.select(
         *[F.col(c) for c in STAGING_COLUMNS],
         *([F.col(ROW_DIGEST)] if keep_digest else []),
+        *[F.col(k) for k in extra],
         *[failed[c].alias(CHECK_FAILED + c) for c in check_cols],
         any_failed.alias(REJECTED_FLAG),
         F.concat_ws("; ", *messages).alias(REASON),
