@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from spendlake.functions import cleaning as C
 from spendlake.functions.sql_functions import register_cleaning_functions as register_sql_cleaning_functions
 from spendlake.operators import checks as K
+from spendlake.operators import components as G
 from spendlake.operators import profile as P
 from spendlake.operators import sketches as S
 from spendlake.operators.quantiles import approx_percentile
+from spendlake.plans import classify as CL
 from spendlake.plans import quality as Qy
 from spendlake.plans import reports as R
 from spendlake.plans import warehouse as W
@@ -443,3 +445,18 @@ def register_cleaning_functions(spark: SparkSession, root: str) -> DataFrame:
                   collapse_whitespace(repair_mojibake(item_name)) AS item_name
            FROM po_raw"""
     )
+
+
+# -- supplier groups and segment suggestions ------------------------------------------------
+
+
+def supplier_code_name_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier codes linked through identical names, grouped transitively."""
+    W.ensure_checkpoint_dir(spark)
+    staged = _model(spark, root).staged
+    return G.connected_groups(staged.select("supplier_code", "supplier_name"), "supplier_code", "supplier_name")
+
+
+def predict_unclassified_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Likely commodity segment of lines without any code, learned from classified lines."""
+    return CL.predict_segments(_model(spark, root).staged)

@@ -49,11 +49,11 @@ VIEW_NAMES = [
 ]
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A folder under the session's checkpoint directory, shared by all executors.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory, the cluster's shared scratch space.
 
-    The checkpoint directory is the cluster's shared scratch space; when a
-    local session has none, a fresh temporary one is set.
+    Taken from ``spark.checkpoint.dir`` when set; a local session without
+    one gets a fresh temporary folder.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
@@ -65,7 +65,12 @@ def shared_folder(spark: SparkSession, name: str) -> str:
         else:
             raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
         base = spark.sparkContext.getCheckpointDir()
-    return os.path.join(base, name)
+    return base
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A folder named ``name`` under the shared checkpoint directory."""
+    return os.path.join(ensure_checkpoint_dir(spark), name)
 
 
 def new_run_id() -> str:
