@@ -10,7 +10,7 @@ which would let ``'12\\n'`` pass as a number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.schema import COORD_TYPE, MONEY_TYPE
@@ -104,6 +104,38 @@ def repair_mojibake(c: Column | str, rounds: int = MOJIBAKE_MAX_ROUNDS) -> Colum
     return F.when(c.rlike(MOJIBAKE_MARKERS), folded).otherwise(c)
 
 
+# Text made only of Latin-1 characters that holds at least one marker.
+REPAIRABLE = "\\A[\\x00-\\xFF]*[ÃÂâ][\\x00-\\xFF]*\\z"
+
+
+def mojibake_round(c: Column | str) -> Column:
+    """One repair round: re-read marked Latin-1 text as UTF-8 if that is valid.
+
+    Built from code-generated expressions only; see ``with_mojibake_repaired``.
+    """
+    c = _col(c)
+    reread = F.try_validate_utf8(F.encode(c, "ISO-8859-1").cast("string"))
+    return F.coalesce(F.when(c.rlike(REPAIRABLE), reread), c)
+
+
+def with_mojibake_repaired(df: DataFrame, cols: list[str], rounds: int = MOJIBAKE_MAX_ROUNDS) -> DataFrame:
+    """Repair ``cols`` of ``df`` in place, one projection per round.
+
+    Equivalent to ``repair_mojibake`` but without a higher-order function:
+    a lambda fold cannot be compiled, and one such expression turns off
+    whole-stage code generation for every expression of its projection.
+    Each round reads the previous round's column several times, so the
+    optimizer keeps the rounds as separate (compiled) projections instead
+    of nesting them into one exponentially large expression.
+    """
+    # Values without a marker can never change: test once, skip every round.
+    flags = {c: f"_marked_{i}" for i, c in enumerate(cols)}
+    df = df.withColumns({flag: has_mojibake_marker(c) for c, flag in flags.items()})
+    for _ in range(rounds):
+        df = df.withColumns({c: F.when(F.col(flag), mojibake_round(c)).otherwise(F.col(c)) for c, flag in flags.items()})
+    return df.drop(*flags.values())
+
+
 def has_mojibake_marker(c: Column | str) -> Column:
     return _col(c).rlike(MOJIBAKE_MARKERS)
 

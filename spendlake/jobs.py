@@ -26,6 +26,7 @@ from spendlake.plans import quality as Qy
 from spendlake.plans import reports as R
 from spendlake.plans import warehouse as W
 from spendlake.plans.model import SpendModel
+from spendlake.plans.staging import REPAIRED, repair_inputs, with_repaired_text
 from spendlake.schema import EXPORT_COLUMNS, TRIMMED_TEXT_COLUMNS
 from spendlake.sources import exports as X
 from spendlake.sources.tables import COLUMN_MAP_TABLE, EXPORT_FILES_TABLE, read_raw, read_table
@@ -74,22 +75,16 @@ def parse_money_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_mojibake_text(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_raw(spark, root)
-    return raw.select(
-        "raw_row_id",
-        C.repair_mojibake(C.strip_spaces("supplier_name")).alias("supplier_name"),
-        C.repair_mojibake("item_name").alias("item_name"),
-        C.repair_mojibake("item_description").alias("item_description"),
-        C.repair_mojibake(C.strip_spaces("commodity_title")).alias("commodity_title"),
-    )
+    repaired = with_repaired_text(read_raw(spark, root))
+    return repaired.select("raw_row_id", *[F.col(REPAIRED + c).alias(c) for c in repair_inputs()])
 
 
 def collapse_item_whitespace(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_raw(spark, root)
-    return raw.select(
+    repaired = with_repaired_text(read_raw(spark, root))
+    return repaired.select(
         "raw_row_id",
-        C.collapse_whitespace(C.repair_mojibake("item_name")).alias("item_name"),
-        C.collapse_whitespace(C.repair_mojibake("item_description")).alias("item_description"),
+        C.collapse_whitespace(F.col(REPAIRED + "item_name")).alias("item_name"),
+        C.collapse_whitespace(F.col(REPAIRED + "item_description")).alias("item_description"),
     )
 
 

@@ -14,7 +14,7 @@ from spendlake.functions import cleaning as C
 from spendlake.functions.cleaning import fiscal_year_label
 from spendlake.operators import checks as K
 from spendlake.plans.model import SpendModel
-from spendlake.plans.staging import CHECK_FAILED, HARD_CHECKS, REJECTED_FLAG
+from spendlake.plans.staging import CHECK_FAILED, HARD_CHECKS, REJECTED_FLAG, REPAIRED, repair_inputs
 from spendlake.plans.staging import parse_export
 from spendlake.plans.transform import ENRICHED_COLUMNS, code_hierarchy
 from spendlake.schema import COVERAGE_END, COVERAGE_START, FLAG_COLUMNS
@@ -128,15 +128,9 @@ REPAIRED_TEXT = ["supplier_name", "item_name", "item_description", "commodity_ti
 def quality_report(m: SpendModel) -> DataFrame:
     """Outcome of every cleaning and quality rule as (rule, row_count)."""
     raw = m.raw
-    repair_inputs = {
-        "supplier_name": C.strip_spaces("supplier_name"),
-        "item_name": F.col("item_name"),
-        "item_description": F.col("item_description"),
-        "commodity_title": C.strip_spaces("commodity_title"),
-    }
     extra = {"remove_amerisource": F.col("remove_amerisource")}
-    for c, x in repair_inputs.items():
-        fixed = C.repair_mojibake(x)
+    for c, x in repair_inputs().items():
+        fixed = F.col(REPAIRED + c)
         extra[f"_changed_{c}"] = fixed != x
         extra[f"_marked_{c}"] = C.has_mojibake_marker(fixed)
     audit = parse_export(raw, keep_digest=False, extra=extra)

@@ -28,6 +28,24 @@ REJECTED_FLAG = "_is_rejected"
 REASON = "_reject_reason"
 ROW_DIGEST = "_row_digest"
 CHECK_FAILED = "_failed_"
+REPAIRED = "_repaired_"
+
+
+def repair_inputs() -> dict[str, Column]:
+    """Text repaired for mojibake, and the value each repair starts from."""
+    return {
+        "supplier_name": C.strip_spaces("supplier_name"),
+        "item_name": F.col("item_name"),
+        "item_description": F.col("item_description"),
+        "commodity_title": C.strip_spaces("commodity_title"),
+    }
+
+
+def with_repaired_text(raw: DataFrame) -> DataFrame:
+    """Add ``_repaired_<col>`` for the four repaired text columns."""
+    inputs = repair_inputs()
+    start = raw.withColumns({REPAIRED + c: x for c, x in inputs.items()})
+    return C.with_mojibake_repaired(start, [REPAIRED + c for c in inputs])
 
 
 def row_digest(cols: list[str]) -> Column:
@@ -48,10 +66,10 @@ def parsed_values() -> dict[str, Column]:
         "quantity": C.parse_decimal_text("quantity"),
         "unit_price": C.parse_money("unit_price"),
         "total_price": C.parse_money("total_price"),
-        "supplier_name": C.repair_mojibake(C.strip_spaces("supplier_name")),
-        "commodity_title": C.repair_mojibake(C.strip_spaces("commodity_title")),
-        "item_name": C.collapse_whitespace(C.repair_mojibake("item_name")),
-        "item_description": C.collapse_whitespace(C.repair_mojibake("item_description")),
+        "supplier_name": F.col(REPAIRED + "supplier_name"),
+        "commodity_title": F.col(REPAIRED + "commodity_title"),
+        "item_name": C.collapse_whitespace(F.col(REPAIRED + "item_name")),
+        "item_description": C.collapse_whitespace(F.col(REPAIRED + "item_description")),
         "supplier_zip_code_raw": C.strip_spaces("supplier_zip_code"),
         "supplier_zip5": C.zip5("supplier_zip_code"),
         "is_foreign_zip": C.is_foreign_zip("supplier_zip_code"),
@@ -80,7 +98,7 @@ def parse_export(raw: DataFrame, keep_digest: bool = True, extra: dict[str, Colu
     if keep_digest:
         select.append(row_digest(EXPORT_COLUMNS).alias(ROW_DIGEST))
     select += [v.alias(k) for k, v in extra.items()]
-    parsed = raw.select(*select)
+    parsed = with_repaired_text(raw).select(*select)
 
     failed: dict[str, Column] = {}
     for c, null_fails, _ in HARD_CHECKS:

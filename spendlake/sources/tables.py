@@ -22,4 +22,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
     """The raw purchase-line table: ``raw_row_id`` plus 32 verbatim text columns."""
-    return read_table(spark, root, RAW_TABLE)
+    return spread(read_table(spark, root, RAW_TABLE))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session's cores.
+
+    A single small file with one row group scans as one task, which would
+    run all parsing on one core.  Large inputs already scan as many
+    partitions and pass through untouched, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
