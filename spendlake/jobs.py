@@ -34,8 +34,14 @@ from spendlake.sources.tables import COLUMN_MAP_TABLE, EXPORT_FILES_TABLE, read_
 _LOG = logging.getLogger(__name__)
 
 
-def _model(spark: SparkSession, root: str) -> SpendModel:
-    return SpendModel(read_raw(spark, root))
+def _model(spark: SparkSession, root: str, materialize: bool = True) -> SpendModel:
+    """The warehouse model over the raw table.
+
+    Jobs that read the parsed rows more than once (a percentile, then the
+    flags; a fact and its dimensions) write them once first; jobs with a
+    single pass over them keep one lazy plan.
+    """
+    return SpendModel(read_raw(spark, root), materialize=materialize)
 
 
 # -- per-column cleaning over every raw row ----------------------------------
@@ -109,12 +115,12 @@ def split_location(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
     """The typed staging table of accepted rows."""
-    return _model(spark, root).staged
+    return _model(spark, root, materialize=False).staged
 
 
 def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rejected rows with every failure message, numbered by raw row id."""
-    return _model(spark, root).rejected
+    return _model(spark, root, materialize=False).rejected
 
 
 # -- flags ---------------------------------------------------------------------
@@ -175,23 +181,23 @@ def price_outlier_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def supplier_canonical(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).supplier_canonical
+    return _model(spark, root, materialize=False).supplier_canonical
 
 
 def unspsc_codes(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).unspsc_codes
+    return _model(spark, root, materialize=False).unspsc_codes
 
 
 def po_classification(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).po_classification
+    return _model(spark, root, materialize=False).po_classification
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).dim_date
+    return _model(spark, root, materialize=False).dim_date
 
 
 def dim_department(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).dim_department
+    return _model(spark, root, materialize=False).dim_department
 
 
 def dim_supplier(spark: SparkSession, root: str) -> DataFrame:

@@ -25,17 +25,19 @@ def exact_order_statistics(
     ranks: list[int],
     local_limit: int = LOCAL_RANK_LIMIT,
     accuracy: int = APPROX_ACCURACY,
+    n_values: int | None = None,
 ) -> list[float]:
     """Return the values at 0-based ``ranks`` of the non-null ``col`` sorted ascending.
 
-    ``values`` must hold at least ``max(ranks) + 1`` non-null values.
+    ``values`` must hold at least ``max(ranks) + 1`` non-null values;
+    ``n_values``, when the caller already counted them, saves a pass.
     """
     v = F.col(col)
     data = values.select(v.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     lo: float | None = None
     hi: float | None = None
     below = 0
-    n_in = data.count()
+    n_in = data.count() if n_values is None else n_values
     r_min, r_max = min(ranks), max(ranks)
     margin = 2.0 / accuracy
     while n_in > local_limit:
@@ -112,9 +114,9 @@ def exact_percentile(values: DataFrame, col: str, p: float) -> tuple[int, float
     i = math.floor(pos)
     f = pos - i
     if f == 0:
-        (vi,) = exact_order_statistics(values, col, [i])
+        (vi,) = exact_order_statistics(values, col, [i], n_values=n)
         return n, float(vi)
-    vi, vj = exact_order_statistics(values, col, [i, min(i + 1, n - 1)])
+    vi, vj = exact_order_statistics(values, col, [i, min(i + 1, n - 1)], n_values=n)
     return n, float(vi + f * (vj - vi))
 
 

@@ -5,6 +5,11 @@ DataFrame.  Each table is a logical plan built on first use; nothing runs
 until an action, apart from the few scalar actions that fix parameters
 (the outlier threshold).  A refresh writes each layer and rebuilds the
 next layer from what was written, which keeps plans short.
+
+With ``materialize`` the parsed rows are written once to the shared
+scratch space and every table reads them from there: the percentile
+passes and the several branches of a mart (fact, dimensions) then scan
+only the columns they need instead of parsing the raw text again.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ from spendlake.operators.quantiles import exact_percentile
 from spendlake.plans import marts, staging, transform, views
 from spendlake.plans.transform import ENRICHED_COLUMNS
 from spendlake.schema import STAGING_COLUMNS
+from spendlake.sources.scratch import spill
 
 OUTLIER_PERCENTILE = 0.999
 
@@ -24,15 +30,17 @@ OUTLIER_PERCENTILE = 0.999
 class SpendModel:
     """Lazily built layers of the warehouse over one raw table."""
 
-    def __init__(self, raw: DataFrame, outlier_percentile: float = OUTLIER_PERCENTILE):
+    def __init__(self, raw: DataFrame, outlier_percentile: float = OUTLIER_PERCENTILE, materialize: bool = False):
         self.raw = raw
         self.spark: SparkSession = raw.sparkSession
         self.outlier_percentile = outlier_percentile
+        self.materialize = materialize
 
     # staging -------------------------------------------------------------
     @cached_property
     def parsed(self) -> DataFrame:
-        return staging.parse_export(self.raw, keep_digest=True)
+        parsed = staging.parse_export(self.raw, keep_digest=True)
+        return spill(parsed, "spendlake-parsed") if self.materialize else parsed
 
     @cached_property
     def staged_with_digest(self) -> DataFrame:

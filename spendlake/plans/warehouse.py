@@ -10,8 +10,6 @@ so a failed or partial run never replaces the tables they see.
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +20,7 @@ from spendlake.plans import marts, quality, staging, transform, views
 from spendlake.plans.model import OUTLIER_PERCENTILE
 from spendlake.plans.transform import ENRICHED_COLUMNS
 from spendlake.schema import STAGING_COLUMNS
+from spendlake.sources.scratch import ensure_checkpoint_dir, new_run_id, shared_folder, write_table
 
 STAGES = ["staging", "transform", "all"]
 
@@ -49,40 +48,6 @@ VIEW_NAMES = [
 ]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, the cluster's shared scratch space.
-
-    Taken from ``spark.checkpoint.dir`` when set; a local session without
-    one gets a fresh temporary folder.
-    """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if conf:
-            spark.sparkContext.setCheckpointDir(conf)
-        elif spark.sparkContext.master.startswith("local"):
-            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spendlake-"))
-        else:
-            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-        base = spark.sparkContext.getCheckpointDir()
-    return base
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A folder named ``name`` under the shared checkpoint directory."""
-    return os.path.join(ensure_checkpoint_dir(spark), name)
-
-
-def new_run_id() -> str:
-    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-
-
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet, replacing what was there, and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _tables_for(stage: str) -> list[tuple[str, str]]:
     if stage not in STAGES:
         raise ValueError(f"stage must be one of {STAGES}")
