@@ -165,13 +165,15 @@ def is_foreign_zip(c: Column | str) -> Column:
 def location_parts(c: Column | str) -> dict[str, Column]:
     """Split ``zip LF (lat, lon)`` into zip, latitude and longitude.
 
-    The first line is the zip ('' gives null).  The second line loses its
-    parentheses and splits at its first comma; each side follows the strict
+    The first line is the zip ('' gives null).  The rest after the first
+    line feed loses its parentheses and splits at its first comma; each side follows the strict
     number grammar and is rounded to six places.
     """
     c = _col(c)
     first_line = F.substring_index(c, "\n", 1)
-    second_line = F.split_part(c, F.lit("\n"), F.lit(2))
+    # Everything after the first line feed ('' when there is none).
+    lf = F.instr(c, "\n")
+    second_line = F.when(lf > 0, F.substring(c, lf + 1, F.lit(1 << 30))).otherwise(F.lit(""))
     coords = F.translate(second_line, "()", "")
     lat_text = F.substring_index(coords, ",", 1)
     # The longitude is everything after the first comma.

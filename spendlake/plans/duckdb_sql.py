@@ -85,7 +85,10 @@ _CHECKS = [
 
 def _parsed_cte() -> str:
     trimmed = ", ".join(f"{_trim('r.' + c)} AS t_{c}" for c in TRIMMED_TEXT_COLUMNS)
-    second_line = "translate(coalesce(split_part(r.location, chr(10), 2), ''), '()', '')"
+    second_line = (
+        "translate(CASE WHEN strpos(r.location, chr(10)) > 0 "
+        "THEN substr(r.location, strpos(r.location, chr(10)) + 1) ELSE '' END, '()', '')"
+    )
     lon_text = f"CASE WHEN instr({second_line}, ',') > 0 THEN substr({second_line}, instr({second_line}, ',') + 1) END"
     return f"""p0 AS (
   SELECT r.*, {trimmed},
