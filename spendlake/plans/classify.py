@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from spendlake.operators.grouping import majority_vote
 from spendlake.plans.transform import code_hierarchy
 
-HASH_FEATURES = 1 << 18
+# Model size is segments x features doubles (about 30 MB for 60 segments), whatever the input size.
+HASH_FEATURES = 1 << 16
 
 
 def _text(df: DataFrame) -> DataFrame:

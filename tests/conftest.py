@@ -22,6 +22,8 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("spendlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        # Local mode runs the executors inside this JVM.
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
