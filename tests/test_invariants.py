@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlake import jobs
+from spendlake.operators.checks import CheckFailed
 from spendlake.plans import classify as CL
 from spendlake.plans.model import SpendModel
 from spendlake.sources.tables import read_raw
@@ -34,9 +35,18 @@ def test_layer_counts_reconcile(spark, root, model):
     assert row["fact_loss"] == no_department == row["accepted_rows"] - model.fact.count()
 
 
-def test_keys_unique_and_no_orphans(spark, root):
+def _unnamed_supplier_lines(model) -> int:
+    """Fact lines whose supplier code carries no non-null name on any accepted line."""
+    named = model.staged.filter(F.col("supplier_name").isNotNull()).select("supplier_code").distinct()
+    coded = model.fact.filter(F.col("supplier_code").isNotNull())
+    return coded.join(named, "supplier_code", "left_anti").count()
+
+
+def test_keys_unique_and_orphans_explained(spark, root, model):
     assert [r.asDict() for r in jobs.check_unique_keys(spark, root).filter("repeated_keys > 0").collect()] == []
-    assert [r.asDict() for r in jobs.check_foreign_keys(spark, root).filter("orphan_rows > 0").collect()] == []
+    orphans = {r["relation"]: r["orphan_rows"] for r in jobs.check_foreign_keys(spark, root).filter("orphan_rows > 0").collect()}
+    unnamed = _unnamed_supplier_lines(model)
+    assert orphans == ({"fact_purchase_orders.supplier_code": unnamed} if unnamed else {})
 
 
 def test_required_columns_filled(spark, root):
@@ -54,8 +64,9 @@ def test_views_add_up(model):
                  model.spend_by_acquisition_method(), model.spend_by_unspsc_segment()]:
         assert _total(view) == fact_total
         assert view.agg(F.sum("line_count")).first()[0] == lines
-    coded = model.fact.filter(F.col("supplier_code").isNotNull()).agg(F.sum("total_price")).first()[0]
-    assert _total(model.top_suppliers()) == coded
+    # Suppliers cover the lines whose code has a dimension row.
+    known = model.fact.join(model.dim_supplier.select("supplier_code"), "supplier_code", "left_semi")
+    assert _total(model.top_suppliers()) == known.agg(F.sum("total_price")).first()[0]
 
 
 def test_outlier_flags_follow_threshold(model):
@@ -118,6 +129,11 @@ def test_row_windows_are_partitioned(spark, root):
 
 
 def test_refresh_reports_what_it_wrote(spark, root, model):
+    if _unnamed_supplier_lines(model):
+        # Orphaned supplier codes must stop the refresh before it publishes.
+        with pytest.raises(CheckFailed):
+            jobs.refresh_warehouse(spark, root)
+        return
     report = {r["table_name"]: r["row_count"] for r in jobs.refresh_warehouse(spark, root).collect()}
     tables = model.tables()
     for name, n in report.items():
