@@ -217,14 +217,18 @@ def bridge_po_classification(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- spend views -------------------------------------------------------------------
+# Views that read a few short parsed columns stay lazy: column pruning keeps
+# their parse narrow, which is cheaper than writing every parsed column.
+# Views that vote supplier names read the repaired text in several branches
+# and share one written parse instead.
 
 
 def spend_by_department_quarter(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).spend_by_department_quarter()
+    return _model(spark, root, materialize=False).spend_by_department_quarter()
 
 
 def spend_by_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).spend_by_fiscal_year()
+    return _model(spark, root, materialize=False).spend_by_fiscal_year()
 
 
 def top_suppliers(spark: SparkSession, root: str) -> DataFrame:
@@ -232,11 +236,11 @@ def top_suppliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_by_acquisition_method(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).spend_by_acquisition_method()
+    return _model(spark, root, materialize=False).spend_by_acquisition_method()
 
 
 def spend_by_unspsc_segment(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).spend_by_unspsc_segment()
+    return _model(spark, root, materialize=False).spend_by_unspsc_segment()
 
 
 def supplier_spend_by_fiscal_year(spark: SparkSession, root: str) -> DataFrame:

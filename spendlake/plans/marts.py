@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.cleaning import fiscal_quarter, fiscal_year_label
 from spendlake.operators.grouping import majority_vote
-from spendlake.schema import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, FISCAL_START_MONTH
+from spendlake.schema import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, FISCAL_START_MONTH, FLAG_COLUMNS
 
 
 def dim_date(
@@ -130,6 +130,17 @@ def fact_purchase_orders(
     return lines.join(departments, "department_name").select(*FACT_COLUMNS)
 
 
+def spend_lines(staged: DataFrame, departments: DataFrame) -> DataFrame:
+    """The fact's rows and line columns without its quality flags.
+
+    Spend views that read no flag use this instead of the fact, so they
+    skip the outlier percentile and the duplicate ranking, whose join the
+    optimizer cannot remove even when no flag column is read.
+    """
+    staged = staged.withColumns({c: F.lit(None).cast("boolean") for c in FLAG_COLUMNS})
+    return fact_purchase_orders(staged, departments).drop(*FLAG_COLUMNS)
+
+
 def bridge_po_classification(pairs: DataFrame, fact: DataFrame) -> DataFrame:
     """Line-to-code pairs whose line reached the fact."""
     return pairs.join(fact.select("raw_row_id"), "raw_row_id", "left_semi")

@@ -105,28 +105,33 @@ class SpendModel:
     def fact(self) -> DataFrame:
         return marts.fact_purchase_orders(self.flagged, self.dim_department)
 
+    @cached_property
+    def spend_lines(self) -> DataFrame:
+        """Fact rows without the flags, for views that read no flag."""
+        return marts.spend_lines(self.staged, self.dim_department)
+
     @cached_property
     def bridge(self) -> DataFrame:
         return marts.bridge_po_classification(self.po_classification, self.fact)
 
     # views ---------------------------------------------------------------
     def spend_by_department_quarter(self) -> DataFrame:
-        return views.spend_by_department_quarter(self.fact, self.dim_department, self.dim_date)
+        return views.spend_by_department_quarter(self.spend_lines, self.dim_department, self.dim_date)
 
     def spend_by_fiscal_year(self) -> DataFrame:
-        return views.spend_by_fiscal_year(self.fact, self.dim_date)
+        return views.spend_by_fiscal_year(self.spend_lines, self.dim_date)
 
     def top_suppliers(self) -> DataFrame:
-        return views.top_suppliers(self.fact, self.dim_supplier)
+        return views.top_suppliers(self.spend_lines, self.dim_supplier)
 
     def spend_by_acquisition_method(self) -> DataFrame:
-        return views.spend_by_acquisition_method(self.fact)
+        return views.spend_by_acquisition_method(self.spend_lines)
 
     def spend_by_unspsc_segment(self) -> DataFrame:
-        return views.spend_by_unspsc_segment(self.fact, self.dim_unspsc)
+        return views.spend_by_unspsc_segment(self.spend_lines, self.dim_unspsc)
 
     def supplier_spend_by_fiscal_year(self) -> DataFrame:
-        return views.supplier_spend_by_fiscal_year(self.fact, self.dim_supplier, self.dim_date)
+        return views.supplier_spend_by_fiscal_year(self.spend_lines, self.dim_supplier, self.dim_date)
 
     def department_quality_summary(self) -> DataFrame:
         return views.department_quality_summary(self.fact, self.dim_department)
