@@ -16,6 +16,7 @@ from spendlake import jobs
 from spendlake.operators.checks import CheckFailed
 from spendlake.plans import classify as CL
 from spendlake.plans.model import SpendModel
+from spendlake.schema import FLAG_COLUMNS
 from spendlake.sources.tables import read_raw
 
 from test_operators import union_find_groups
@@ -69,6 +70,13 @@ def test_views_add_up(model):
     assert _total(model.top_suppliers()) == known.agg(F.sum("total_price")).first()[0]
 
 
+def test_spend_lines_are_the_fact_without_flags(model):
+    lines = model.spend_lines
+    fact = model.fact.drop(*FLAG_COLUMNS)
+    assert lines.columns == fact.columns
+    assert lines.exceptAll(fact).count() == 0 and fact.exceptAll(lines).count() == 0
+
+
 def test_outlier_flags_follow_threshold(model):
     n, threshold = model.outlier_stats
     staged = model.staged
