@@ -131,6 +131,15 @@ def test_hot_path_has_no_python(spark, root, name):
     assert not [n for n in PYTHON_NODES if n in plan]
 
 
+@pytest.mark.parametrize("name", ["spend_by_fiscal_year", "spend_by_acquisition_method", "top_suppliers"])
+def test_flag_free_views_skip_flag_work(spark, root, name):
+    # No duplicate ranking or department numbering (both row_number windows over lines or names),
+    # and the scan takes pushed-down filters.
+    plan = _plan(getattr(jobs, name)(spark, root))
+    assert "row_number" not in plan
+    assert "PushedFilters" in plan
+
+
 def test_row_windows_are_partitioned(spark, root):
     plan = _plan(jobs.enrich_purchase_orders(spark, root))
     assert "SinglePartition" not in plan
