@@ -1,14 +1,12 @@
-"""Connected groups of keys that share a value, by label propagation.
-
-Keys and values form a bipartite graph (a supplier code is linked to each
-name it carries).  Every key starts labelled with itself; each round
-gives every value the smallest label among its keys and every key the
-smallest label among its values.  Labels only decrease, so when a round
-changes nothing each key carries the smallest key of its connected group.
-No pairs of keys are ever built: a value shared by a third of all rows
-is one grouped aggregation, which Spark combines partially per task.
-Each round's labels are checkpointed to the session's checkpoint folder
-so the plan stays short and a lost executor does not replay all rounds.
+"""Connected groups in tables of links, in few passes however long the chains are.
+
+Every pass points each node's larger neighbours, then its smaller ones, at
+the smallest node that it knows of.  Chains fold up as they go, so the number
+of passes grows with the logarithm of a group's size.  Passes go on until
+nothing changes; then every link points from a node to the smallest node of
+its group.  No pairs within a group are built, and each pass is written to
+the shared scratch space, so plans stay short and a lost executor replays
+one pass only.
 """
 
 from __future__ import annotations
@@ -16,37 +14,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from spendlake.sources.scratch import spill
+
+
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node with a link to another; component is its smallest node.
+
+    ``links`` holds undirected links in columns ``a`` and ``b``; those with
+    a null end are ignored.
+    """
+    stars = spill(
+        links.filter(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
+        .distinct(),
+        "links",
+    )
+    state = None
+    while True:
+        mark = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "component"))).first()
+        if mark == state:
+            return stars
+        state = mark
+        both = stars.unionByName(stars.select(F.col("component").alias("node"), F.col("node").alias("component")))
+        least = both.groupBy("node").agg(F.min("component").alias("_least"))
+        larger = (
+            both.filter(F.col("component") > F.col("node"))
+            .join(least, "node")
+            .select(F.col("component").alias("node"), F.least("node", "_least").alias("component"))
+            .distinct()
+        )
+        larger = spill(larger, "links")
+        least = larger.groupBy("node").agg(F.min("component").alias("_least"))
+        stars = spill(
+            larger.join(least, "node")
+            .select(
+                F.when(F.col("component") == F.col("_least"), F.col("node")).otherwise(F.col("component")).alias("node"),
+                F.col("_least").alias("component"),
+            )
+            .distinct(),
+            "links",
+        )
 
 
-def connected_groups(edges: DataFrame, key: str, value: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_groups(edges: DataFrame, key: str, value: str) -> DataFrame:
     """(key, group_id, group_size) for every key whose group has two or more keys.
 
+    Keys are linked when they share a value, directly or over other keys.
     ``edges`` holds (key, value) pairs; nulls are ignored.  ``group_id`` is
     the smallest key of the group in binary order.
     """
-    links = (
-        edges.select(F.col(key).alias("k"), F.col(value).alias("v"))
-        .filter(F.col("k").isNotNull() & F.col("v").isNotNull())
-        .distinct()
-        .checkpoint()
-    )
-    labels = links.select("k").distinct().withColumn("label", F.col("k")).checkpoint()
-    for _ in range(max_rounds):
-        by_value = links.join(labels, "k").groupBy("v").agg(F.min("label").alias("vlabel"))
-        proposed = links.join(by_value, "v").groupBy("k").agg(F.min("vlabel").alias("new_label"))
-        updated = (
-            labels.join(proposed, "k", "left")
-            .select("k", F.least("label", F.coalesce("new_label", "label")).alias("new"), "label")
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("new") != F.col("label")).limit(1).count()
-        labels = updated.select("k", F.col("new").alias("label"))
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        labels.join(sizes, "label")
-        .filter(F.col("group_size") >= 2)
-        .select(F.col("k").alias(key), F.col("label").alias("group_id"), F.col("group_size").cast("bigint"))
+    pairs = edges.select(F.col(key).alias("k"), F.col(value).alias("v")).dropna().distinct()
+    # A value's keys all link to the smallest of them: no pairs of keys.
+    first = pairs.groupBy("v").agg(F.min("k").alias("first"))
+    members = connected_components(pairs.join(first, "v"), "k", "first")
+    groups = members.unionByName(members.select(F.col("component").alias("node"), "component").distinct())
+    sizes = members.groupBy("component").agg((F.count(F.lit(1)) + 1).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias(key), F.col("component").alias("group_id"), "group_size"
     )
