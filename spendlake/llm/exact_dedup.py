@@ -16,6 +16,8 @@ from spendlake.sources.scratch import spill
 from spendlake.sources.tables import read_table
 
 SALTS = 32
+# A digest's copies meet their groups in one more task for so many rows.
+ROWS_PER_SALT = 1000
 
 
 def _combine(rows: DataFrame, keys: list[str], salt: Column) -> DataFrame:
@@ -39,15 +41,15 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.sha2(text, 256).alias("text_sha256"))
     digests = spill(_combine(rows.drop("text"), ["text_sha256"], salt), "exact-digests")
-    repeated = digests.filter("group_size > 1").select("text_sha256", F.lit(True).alias("_repeated"))
+    repeated = digests.filter("group_size > 1").select("text_sha256", F.col("group_size").alias("_copies"))
     marked = rows.join(repeated, "text_sha256", "left")
 
     # Texts of repeated digests are compared in full; one digest may then give several groups.
-    copies = spill(marked.filter("_repeated").drop("_repeated"), "exact-copies")
-    groups = _combine(copies, ["text_sha256", "text"], salt).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    )
-    grouped = copies.withColumn("_salt", salt).join(groups, ["text_sha256", "text", "_salt"])
+    copies = spill(marked.filter("_copies is not null"), "exact-copies")
+    spread = F.least(F.ceil(F.col("_copies") / ROWS_PER_SALT), F.lit(salts)).cast("int")
+    keys = ["text_sha256", "_copies", "text"]
+    groups = _combine(copies, keys, salt).withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    grouped = copies.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), spread).cast("int")).join(groups, [*keys, "_salt"])
     single = digests.filter("group_size = 1")
     columns = ["doc_id", "keep_id", "group_size", "text_sha256"]
     return (
