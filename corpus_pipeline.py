@@ -37,7 +37,9 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each class of near duplicates, the document with the smallest id."""
-    return docs.join(near_duplicates(docs).filter("doc_id != class_id"), "doc_id", "left_anti").select(docs.columns)
+    dropped = near_duplicates(docs).filter("doc_id != class_id")
+    # They grow with the corpus, so they are never broadcast.
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

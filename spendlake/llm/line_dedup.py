@@ -82,7 +82,8 @@ def remove_spread_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> Data
     kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_removed", at))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     columns = [F.col(f"`{c}`") if c != "text" else text.alias("text") for c in docs.columns if c != "n_removed"]
-    return docs.join(removed, docs["doc_id"] == removed["_id"], "left").select(
+    # The documents that lose lines grow with the corpus, so they are never broadcast.
+    return docs.join(removed.hint("merge"), docs["doc_id"] == removed["_id"], "left").select(
         *columns, F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed")
     )
 

@@ -165,7 +165,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     representatives = signed.join(same.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     links = spill(candidate_links(representatives), "near-candidates")
     needed = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    compared = spill(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
+    # The candidates grow with the corpus, so they are never broadcast.
+    compared = spill(texts.join(needed.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
     verified = (
         links.join(compared.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(compared.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
