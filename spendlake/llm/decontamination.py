@@ -87,7 +87,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 F.lit(n).alias("length"),
                 _runs("_words", n, lambda run: F.array_join(run, " ")).alias("windows"),
             )
-            for n in lengths
+            for n in lengths or [WINDOW]
         ]
     )
     hits = spill(

@@ -116,8 +116,8 @@ class QualityModel:
 
 def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel | None:
     """Co-train on rows whose label is 0 or 1; -1 marks unlabelled rows.  None if a class is missing."""
-    known = np.flatnonzero(labels >= 0)
-    checked = known[::4]  # kept for calibration
+    known = np.random.default_rng(0).permutation(np.flatnonzero(labels >= 0))
+    checked = known[: len(known) // 4]  # kept for calibration
     taught = np.setdiff1d(known, checked)
     if len(set(labels[taught])) < 2 or len(set(labels[checked])) < 2:
         return None
@@ -163,14 +163,14 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
         docs.select("doc_id", "text", "lang", "source")
         .join(F.broadcast(chosen.select("doc_id", F.col("label").cast("int").alias("label"))), "doc_id")
         .mapInArrow(measure, f"doc_id {kind}, label int, x array<float>")
-        .toPandas()
-        .sort_values("doc_id", kind="stable")
+        .toArrow()
+        .sort_by("doc_id")
     )
-    if rows.empty:
+    if not rows.num_rows:
         return None
-    x = np.stack(rows["x"].to_list()).astype(np.float64)
+    x = np.asarray(rows["x"].combine_chunks().flatten()).reshape(rows.num_rows, -1).astype(np.float64)
     cut = x.shape[1] - 2 * NAME_BUCKETS - 6
-    return co_train((x[:, :cut], x[:, cut:]), rows["label"].to_numpy())
+    return co_train((x[:, :cut], x[:, cut:]), np.asarray(rows["label"]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

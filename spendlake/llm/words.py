@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -73,7 +73,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts[edges] = word[edges]
     ends[edges - 1] = word[edges - 1]
     first, last = np.flatnonzero(starts), np.flatnonzero(ends)
-    length = 1 << max(22, int(len(data)).bit_length())
+    length = 1 << max(21, int(len(data)).bit_length())
     up, down = _powers(length)
     sums = np.cumsum(_BYTE_VALUES[data] * up[: len(data)])
     before = np.where(first > 0, sums[first - 1], np.uint64(0))
