@@ -24,11 +24,13 @@ from spendlake.operators.quantiles import approx_percentile
 from spendlake.plans import classify as CL
 from spendlake.plans import quality as Qy
 from spendlake.plans import reports as R
+from spendlake.plans import views as V
 from spendlake.plans import warehouse as W
 from spendlake.plans.model import SpendModel
 from spendlake.plans.staging import REPAIRED, repair_inputs, with_repaired_text
 from spendlake.schema import EXPORT_COLUMNS, TRIMMED_TEXT_COLUMNS
 from spendlake.sources import exports as X
+from spendlake.sources.scratch import spill
 from spendlake.sources.tables import COLUMN_MAP_TABLE, EXPORT_FILES_TABLE, read_raw, read_table
 
 _LOG = logging.getLogger(__name__)
@@ -247,6 +249,18 @@ def supplier_spend_by_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).supplier_spend_by_fiscal_year()
 
 
+def supplier_concentration_by_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each fiscal year's spend held by its ten largest suppliers, with the Herfindahl index."""
+    return _model(spark, root).supplier_concentration_by_fiscal_year()
+
+
+def unit_price_spread_by_commodity(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of unit prices per commodity code; also writes the list of far dearer lines."""
+    report, high = V.unit_price_spread(_model(spark, root).unit_price_lines())
+    spill(high, "high-unit-prices")
+    return report
+
+
 def department_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).department_quality_summary()
 

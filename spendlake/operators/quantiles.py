@@ -1,103 +1,51 @@
 """Exact and approximate percentiles that scale past one task's memory.
 
 ``F.percentile`` is exact but merges every distinct value into a single
-buffer.  ``exact_order_statistics`` instead narrows the value range with
-``percentile_approx`` brackets (bounded memory per task) and counts, until
-the remaining candidates are few enough to rank in one small task.  Each
-pass is one distributed scan of one column; only a handful of numbers
-travel to the driver.
+buffer.  ``exact_order_statistics`` instead cuts the value range into a fixed
+number of bins, counts them, and goes on within the bin that holds the wanted
+rank until that bin is a single value.  Every pass is a grouped count with a
+bounded number of groups, for inputs of any size.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LOCAL_RANK_LIMIT = 1_000_000
+BINS = 4096
 APPROX_ACCURACY = 10_000
 
 
-def exact_order_statistics(
-    values: DataFrame,
-    col: str,
-    ranks: list[int],
-    local_limit: int = LOCAL_RANK_LIMIT,
-    accuracy: int = APPROX_ACCURACY,
-    n_values: int | None = None,
-) -> list[float]:
-    """Return the values at 0-based ``ranks`` of the non-null ``col`` sorted ascending.
+def exact_order_statistics(values: DataFrame, col: str, ranks: list[int], bins: int = BINS) -> list[float]:
+    """The values at 0-based ``ranks`` of the non-null ``col`` sorted ascending, as doubles.
 
-    ``values`` must hold at least ``max(ranks) + 1`` non-null values;
-    ``n_values``, when the caller already counted them, saves a pass.
+    ``values`` must hold at least ``max(ranks) + 1`` non-null values.  Each
+    pass narrows the range of a rank at least ``bins``-fold; ranks in the
+    same range share a pass.
     """
-    v = F.col(col)
-    data = values.select(v.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    lo: float | None = None
-    hi: float | None = None
-    below = 0
-    n_in = data.count() if n_values is None else n_values
-    r_min, r_max = min(ranks), max(ranks)
-    margin = 2.0 / accuracy
-    while n_in > local_limit:
-        window = _between(lo, hi)
-        p_lo = max(0.0, (r_min - below) / max(1, n_in - 1) - margin)
-        p_hi = min(1.0, (r_max - below) / max(1, n_in - 1) + margin)
-        bracket = (
-            data.filter(window)
-            .agg(F.percentile_approx("_v", [p_lo, p_hi], accuracy).alias("b"))
-            .first()["b"]
-        )
-        new_lo, new_hi = float(bracket[0]), float(bracket[1])
-        counts = (
-            data.filter(window)
-            .agg(
-                F.count_if(F.col("_v") < new_lo).alias("below"),
-                F.count_if(F.col("_v").between(new_lo, new_hi)).alias("inside"),
-            )
-            .first()
-        )
-        new_below = below + int(counts["below"])
-        inside = int(counts["inside"])
-        covers = new_below <= r_min and new_below + inside > r_max
-        if not covers or inside >= n_in:
-            # The sketch missed or could not narrow: widen the bracket.
-            margin *= 4
-            if margin > 1:
-                break
-            continue
-        lo, hi, below, n_in = new_lo, new_hi, new_below, inside
-    return _rank_locally(data.filter(_between(lo, hi)), ranks, below)
-
-
-def _between(lo: float | None, hi: float | None):
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col("_v") >= lo)
-    if hi is not None:
-        cond = cond & (F.col("_v") <= hi)
-    return cond
-
-
-def _rank_locally(data: DataFrame, ranks: list[int], below: int) -> list[float]:
-    """Pick ranked values from a candidate set small enough for one task."""
-    counted = data.groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
-    ordered = Window.orderBy("_v")
-    spans = counted.select(
-        "_v",
-        (F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, -1))).alias("_start"),
-        F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)).alias("_end"),
-    ).withColumn("_start", F.coalesce(F.col("_start"), F.lit(0)) + F.lit(below))
-    wanted = None
-    for r in ranks:
-        hit = (F.col("_start") <= r) & (F.col("_end") + F.lit(below) > r)
-        wanted = hit if wanted is None else wanted | hit
-    picked = spans.filter(wanted).select("_v", "_start", (F.col("_end") + F.lit(below)).alias("_stop")).collect()
+    data = values.select(F.col(col).cast("double").alias("_v")).filter("_v is not null")
+    passes: dict[tuple[float, float], list] = {}
+
+    def counted(low: float, high: float) -> list:
+        if (low, high) not in passes:
+            place = F.floor((F.col("_v") - low) / (high - low) * bins)
+            inside = data.filter(F.col("_v").between(low, high)).groupBy(place.alias("_bin"))
+            found = inside.agg(F.min("_v").alias("low"), F.max("_v").alias("high"), F.count(F.lit(1)).alias("n"))
+            passes[low, high] = sorted(found.select("low", "high", "n").collect())
+        return passes[low, high]
+
+    limits = data.agg(F.min("_v"), F.max("_v")).first()
     out = []
-    for r in ranks:
-        match = [row["_v"] for row in picked if row["_start"] <= r < row["_stop"]]
-        out.append(match[0])
+    for rank in ranks:
+        low, high = limits
+        while low < high:
+            for low, high, n in counted(low, high):
+                if rank < n:
+                    break
+                rank -= n
+        out.append(low)
     return out
 
 
@@ -114,9 +62,9 @@ def exact_percentile(values: DataFrame, col: str, p: float) -> tuple[int, float
     i = math.floor(pos)
     f = pos - i
     if f == 0:
-        (vi,) = exact_order_statistics(values, col, [i], n_values=n)
+        (vi,) = exact_order_statistics(values, col, [i])
         return n, float(vi)
-    vi, vj = exact_order_statistics(values, col, [i, min(i + 1, n - 1)], n_values=n)
+    vi, vj = exact_order_statistics(values, col, [i, min(i + 1, n - 1)])
     return n, float(vi + f * (vj - vi))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.cleaning import fiscal_quarter, fiscal_year_label
 from spendlake.operators.grouping import majority_vote
-from spendlake.schema import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, FISCAL_START_MONTH, FLAG_COLUMNS
+from spendlake.schema import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, FISCAL_START_MONTH
 
 
 def dim_date(
@@ -130,15 +130,23 @@ def fact_purchase_orders(
     return lines.join(departments, "department_name").select(*FACT_COLUMNS)
 
 
-def spend_lines(staged: DataFrame, departments: DataFrame) -> DataFrame:
-    """The fact's rows and line columns without its quality flags.
+def spend_lines(staged: DataFrame) -> DataFrame:
+    """The fact's rows with what the spend views read: no flags, and the department by name.
 
-    Spend views that read no flag use this instead of the fact, so they
-    skip the outlier percentile and the duplicate ranking, whose join the
-    optimizer cannot remove even when no flag column is read.
+    Every named department has a dimension row, so lines with a name are
+    exactly the fact's rows, and no line is joined to learn that.
     """
-    staged = staged.withColumns({c: F.lit(None).cast("boolean") for c in FLAG_COLUMNS})
-    return fact_purchase_orders(staged, departments).drop(*FLAG_COLUMNS)
+    return staged.filter(F.col("department_name").isNotNull()).select(
+        "raw_row_id",
+        "department_name",
+        "supplier_code",
+        F.col("normalized_unspsc").alias("unspsc_code"),
+        F.col("creation_date").alias("creation_date_key"),
+        "acquisition_method",
+        "purchase_order_number",
+        "unit_price",
+        "total_price",
+    )
 
 
 def bridge_po_classification(pairs: DataFrame, fact: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ class SpendModel:
     @cached_property
     def spend_lines(self) -> DataFrame:
         """Fact rows without the flags, for views that read no flag."""
-        return marts.spend_lines(self.staged, self.dim_department)
+        return marts.spend_lines(self.staged)
 
     @cached_property
     def bridge(self) -> DataFrame:
@@ -116,7 +116,7 @@ class SpendModel:
 
     # views ---------------------------------------------------------------
     def spend_by_department_quarter(self) -> DataFrame:
-        return views.spend_by_department_quarter(self.spend_lines, self.dim_department, self.dim_date)
+        return views.spend_by_department_quarter(self.spend_lines, self.dim_date)
 
     def spend_by_fiscal_year(self) -> DataFrame:
         return views.spend_by_fiscal_year(self.spend_lines, self.dim_date)
@@ -130,6 +130,12 @@ class SpendModel:
     def spend_by_unspsc_segment(self) -> DataFrame:
         return views.spend_by_unspsc_segment(self.spend_lines, self.dim_unspsc)
 
+    def supplier_concentration_by_fiscal_year(self) -> DataFrame:
+        return views.supplier_concentration(self.supplier_spend_by_fiscal_year())
+
+    def unit_price_lines(self) -> DataFrame:
+        return views.unit_price_lines(self.spend_lines)
+
     def supplier_spend_by_fiscal_year(self) -> DataFrame:
         return views.supplier_spend_by_fiscal_year(self.spend_lines, self.dim_supplier, self.dim_date)
 

@@ -25,15 +25,22 @@ def _lines() -> Column:
     return F.count(F.lit(1)).alias("line_count")
 
 
-def spend_by_department_quarter(fact: DataFrame, departments: DataFrame, calendar: DataFrame) -> DataFrame:
+def spend_by_department_quarter(lines: DataFrame, calendar: DataFrame, departments: DataFrame | None = None) -> DataFrame:
+    """Spend per department and quarter.
+
+    ``lines`` carry the department's name, or its key if ``departments`` is
+    given; names then join the grouped rows, not the lines.
+    """
     dates = F.broadcast(calendar.select("date_key", "year", "quarter", "quarter_label"))
-    return (
-        fact.select("department_key", "creation_date_key", "total_price")
+    department = "department_name" if departments is None else "department_key"
+    grouped = (
+        lines.select(department, "creation_date_key", "total_price")
         .join(dates, F.col("creation_date_key") == F.col("date_key"))
-        .join(departments, "department_key")
-        .groupBy("department_name", "year", "quarter", "quarter_label")
+        .groupBy(department, "year", "quarter", "quarter_label")
         .agg(_spend(), _lines())
     )
+    named = grouped if departments is None else grouped.join(departments, "department_key")
+    return named.select("department_name", "year", "quarter", "quarter_label", "total_spend", "line_count")
 
 
 def spend_by_fiscal_year(fact: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -148,3 +155,78 @@ def department_quality_summary(fact: DataFrame, departments: DataFrame) -> DataF
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts[1:]],
         "duplicate_spend",
     )
+
+
+def supplier_concentration(yearly: DataFrame, top: int = 10) -> DataFrame:
+    """Per fiscal year, how much of the spend its ``top`` suppliers hold, and the Herfindahl index.
+
+    ``yearly`` has one row per supplier and year.  Suppliers whose credits
+    cancel their spend in a year are left out of that year.
+    """
+    spend = yearly.filter(F.col("total_spend") > 0)
+    largest = Window.partitionBy("fiscal_year").orderBy(F.col("total_spend").desc(), "supplier_code")
+    amount = F.col("total_spend").cast("double")
+    return (
+        spend.withColumn("_rank", F.row_number().over(largest))
+        .groupBy("fiscal_year")
+        .agg(
+            F.count(F.lit(1)).alias("supplier_count"),
+            F.sum("total_spend").cast(SPEND_TYPE).alias("supplier_spend"),
+            F.sum(F.when(F.col("_rank") <= top, F.col("total_spend"))).cast("double").alias("_top"),
+            F.sum(amount * amount).alias("_squares"),
+        )
+        .select(
+            "fiscal_year",
+            "supplier_count",
+            "supplier_spend",
+            (F.col("_top") / F.col("supplier_spend").cast("double")).alias("top_share"),
+            (F.col("_squares") / F.pow(F.col("supplier_spend").cast("double"), 2)).alias("herfindahl"),
+        )
+    )
+
+
+def _median(rows: DataFrame, keys: list[str], value: str, weight: str, out: str) -> DataFrame:
+    """Exact median of ``value`` per key, each value counting ``weight`` times.
+
+    Works on distinct values with their counts, so a hot key costs one row
+    per distinct value.
+    """
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    placed = rows.withColumns(
+        {"_end": F.sum(weight).over(ordered), "_n": F.sum(weight).over(Window.partitionBy(*keys))}
+    )
+    start, middle = F.col("_end") - F.col(weight), [F.floor((F.col("_n") + k) / 2) for k in (1, 2)]
+    at = [F.max(F.when((start < m) & (F.col("_end") >= m), F.col(value))) for m in middle]
+    return placed.groupBy(*keys).agg(((at[0] + at[1]) / 2).cast("decimal(20,6)").alias(out))
+
+
+def unit_price_lines(lines: DataFrame) -> DataFrame:
+    """Fact lines that tell a commodity's price: with a code, a supplier and a price above zero."""
+    told = lines.filter("unspsc_code is not null and supplier_code is not null and unit_price > 0")
+    return told.select("raw_row_id", "unspsc_code", "supplier_code", "unit_price")
+
+
+def unit_price_spread(priced: DataFrame, factor: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Spread of suppliers' usual prices per commodity code, and the lines far above the usual price.
+
+    A supplier's price is the median of its lines, a code's usual price the
+    median of its suppliers' prices.  Lines above ``factor`` times that are
+    listed with raw_row_id, unit_price and median_price.
+    """
+    values = priced.groupBy("unspsc_code", "supplier_code", "unit_price").agg(F.count(F.lit(1)).alias("_lines"))
+    suppliers = _median(values, ["unspsc_code", "supplier_code"], "unit_price", "_lines", "_price")
+    prices = suppliers.groupBy("unspsc_code", "_price").agg(F.count(F.lit(1)).alias("_suppliers"))
+    spread = prices.groupBy("unspsc_code").agg(
+        F.sum("_suppliers").alias("supplier_count"), F.min("_price").alias("min_price"), F.max("_price").alias("max_price")
+    ).join(_median(prices, ["unspsc_code"], "_price", "_suppliers", "median_price"), "unspsc_code")
+    high = F.col("unit_price") > F.col("median_price") * factor
+    counted = (
+        values.join(spread.select("unspsc_code", "median_price"), "unspsc_code")
+        .groupBy("unspsc_code")
+        .agg(F.sum("_lines").alias("line_count"), F.coalesce(F.sum(F.when(high, F.col("_lines"))), F.lit(0)).alias("high_lines"))
+    )
+    report = spread.join(counted, "unspsc_code").select(
+        "unspsc_code", "supplier_count", "line_count", "min_price", "median_price", "max_price", "high_lines"
+    )
+    listed = priced.join(spread.select("unspsc_code", "median_price"), "unspsc_code").filter(high)
+    return report, listed.select("raw_row_id", "unit_price", "median_price")

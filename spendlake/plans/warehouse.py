@@ -13,6 +13,7 @@ import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlake.operators.checks import CheckFailed
 from spendlake.operators.quantiles import exact_percentile
@@ -85,9 +86,8 @@ def refresh_warehouse(
     def work(name: str, df: DataFrame) -> DataFrame:
         return write_table(df, os.path.join(run_dir, "_work", name))
 
-    # Raw and the parsed rows are written once; every later layer reads them.
-    raw_copy = work("raw", raw)
-    parsed = work("parsed", staging.parse_export(raw_copy, keep_digest=True))
+    # The parsed rows are written once; every later layer reads them.
+    parsed = work("parsed", staging.parse_export(raw, keep_digest=True))
     keyed = staging.accepted_rows(parsed, keep_digest=True)
     staged = put("staging", "purchase_orders", keyed.select(*STAGING_COLUMNS))
     put("staging", "rejected_rows", staging.rejected_rows(parsed))
@@ -108,13 +108,14 @@ def refresh_warehouse(
         put("marts", "bridge_po_classification", marts.bridge_po_classification(pairs, fact))
     report = spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
-    accepted, rejected, raw_rows = staged.count(), written["rejected_rows"].count(), raw_copy.count()
+    accepted, rejected, raw_rows = staged.count(), written["rejected_rows"].count(), raw.count()
     if raw_rows != accepted + rejected:
         raise CheckFailed(f"raw rows {raw_rows} differ from accepted {accepted} plus rejected {rejected}")
-    violations = check_written(written, raw_copy)
+    violations = check_written(written, raw)
     if violations and strict:
         raise CheckFailed("warehouse checks failed: " + "; ".join(violations))
     publish(spark, warehouse, run_id, stage)
+    register_views(spark, published_tables(spark, warehouse))
     return report
 
 
@@ -142,15 +143,19 @@ def _pointer(warehouse: str) -> str:
 
 
 def publish(spark: SparkSession, warehouse: str, run_id: str, stage: str) -> None:
-    """Make ``run_id`` the run that readers see."""
+    """Make ``run_id`` the run that readers see.
+
+    Adds a row and never replaces one, so a crash leaves the earlier run in place.
+    """
     row = [(run_id, stage, datetime.now(timezone.utc).replace(tzinfo=None))]
     spark.createDataFrame(row, "run_id string, stage string, published_at timestamp").write.mode(
-        "overwrite"
+        "append"
     ).parquet(_pointer(warehouse))
 
 
 def published_run(spark: SparkSession, warehouse: str) -> dict:
-    return spark.read.parquet(_pointer(warehouse)).first().asDict()
+    runs = spark.read.parquet(_pointer(warehouse))
+    return runs.orderBy(F.desc("published_at"), F.desc("run_id")).first().asDict()
 
 
 def published_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
@@ -174,7 +179,7 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[st
     if "fact_purchase_orders" in tables:
         fact, dept, cal = tables["fact_purchase_orders"], tables["dim_department"], tables["dim_date"]
         built = {
-            "v_spend_by_department_quarter": views.spend_by_department_quarter(fact, dept, cal),
+            "v_spend_by_department_quarter": views.spend_by_department_quarter(fact, cal, dept),
             "v_spend_by_fiscal_year": views.spend_by_fiscal_year(fact, cal),
             "v_top_suppliers": views.top_suppliers(fact, tables["dim_supplier"]),
             "v_spend_by_acquisition_method": views.spend_by_acquisition_method(fact),

@@ -26,13 +26,15 @@ def read_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the session's cores.
+    """Deal out the rows of a table that is no larger than one scan split.
 
-    A single small file with one row group scans as one task, which would
-    run all parsing on one core.  Large inputs already scan as many
-    partitions and pass through untouched, so no shuffle is added at scale.
+    Such a table may be a single row group, which one task would scan and
+    parse alone.  At most one split's bytes are ever shuffled; every larger
+    table passes untouched, however many cores there are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    spark = df.sparkSession
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    split = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes")
+    )
+    return df.repartition(spark.sparkContext.defaultParallelism) if size <= split else df

@@ -48,12 +48,12 @@ def py_percentile(values, p):
     return s[i] + (pos - i) * (s[j] - s[i])
 
 
-@pytest.mark.parametrize("local_limit", [3, 50, 10**6])
-def test_order_statistics_match_sorting(spark, local_limit):
+@pytest.mark.parametrize("bins", [2, 7, 4096])
+def test_order_statistics_match_sorting(spark, bins):
     values = numbers(2000, seed=11)
     s = sorted(v for v in values if v is not None)
     ranks = [0, 1, len(s) // 2, len(s) - 2, len(s) - 1]
-    got = QN.exact_order_statistics(frame(spark, values), "x", ranks, local_limit=local_limit, accuracy=50)
+    got = QN.exact_order_statistics(frame(spark, values), "x", ranks, bins=bins)
     assert got == [s[r] for r in ranks]
 
 
@@ -212,3 +212,10 @@ def test_approx_distinct_exact_for_small_columns(spark):
     assert got["few"]["approx_distinct"] == 7
     assert got["many"]["non_null"] == 1500 and got["many"]["null_count"] == 1500
     assert abs(got["many"]["approx_distinct"] - 1500) <= 0.05 * 1500
+
+
+def test_connected_groups_follow_long_chains(spark):
+    """A chain of 300 codes, each sharing one name with the next, is one group."""
+    links = [(f"c{k:03}", f"n{k + d}") for k in range(300) for d in (0, 1)]
+    found = G.connected_groups(spark.createDataFrame(links, "code string, name string"), "code", "name").collect()
+    assert {(r["group_id"], r["group_size"]) for r in found} == {("c000", 300)} and len(found) == 300
