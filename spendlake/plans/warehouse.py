@@ -133,8 +133,16 @@ def check_written(t: dict[str, DataFrame], raw: DataFrame) -> list[str]:
         frames = [quality.K.null_rows(t[n], c, n) for n, c in required]
         for r in quality.K.union_all(frames).filter("null_rows > 0").collect():
             problems.append(f"{r['table_name']}.{r['column_name']} has {r['null_rows']} nulls")
+        # A supplier code without any name has no dimension row; a missing name never stops a refresh.
+        unnamed = "fact_purchase_orders.supplier_code"
         for r in quality.foreign_key_report(t, raw).filter("orphan_rows > 0").collect():
-            problems.append(f"{r['relation']} has {r['orphan_rows']} orphan rows")
+            if r["relation"] != unnamed:
+                problems.append(f"{r['relation']} has {r['orphan_rows']} orphan rows")
+        named = t["purchase_orders"].filter("supplier_name is not null").select("supplier_code").distinct()
+        lost = named.join(t["dim_supplier"], "supplier_code", "left_anti")
+        orphans = t["fact_purchase_orders"].join(lost, "supplier_code", "left_semi").count()
+        if orphans:
+            problems.append(f"{unnamed} has {orphans} orphan rows whose supplier has a name")
     return problems
 
 
