@@ -18,6 +18,7 @@ from spendlake.functions import cleaning as C
 from spendlake.functions.sql_functions import register_cleaning_functions as register_sql_cleaning_functions
 from spendlake.operators import checks as K
 from spendlake.operators import components as G
+from spendlake.operators import flags as FL
 from spendlake.operators import profile as P
 from spendlake.operators import sketches as S
 from spendlake.operators.quantiles import approx_percentile
@@ -27,11 +28,12 @@ from spendlake.plans import reports as R
 from spendlake.plans import views as V
 from spendlake.plans import warehouse as W
 from spendlake.plans.model import SpendModel
-from spendlake.plans.staging import REPAIRED, repair_inputs, with_repaired_text
+from spendlake.plans.split_orders import split_order_candidates as find_split_orders
+from spendlake.plans.staging import REPAIRED, ROW_DIGEST, repair_inputs, with_repaired_text
 from spendlake.schema import EXPORT_COLUMNS, TRIMMED_TEXT_COLUMNS
 from spendlake.sources import exports as X
 from spendlake.sources.scratch import spill
-from spendlake.sources.tables import COLUMN_MAP_TABLE, EXPORT_FILES_TABLE, read_raw, read_table
+from spendlake.sources.tables import COLUMN_MAP_TABLE, EXPORT_FILES_TABLE, SMALL_ORDERS_TABLE, read_raw, read_table
 
 _LOG = logging.getLogger(__name__)
 
@@ -133,18 +135,18 @@ def enrich_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_credits_and_zero_totals(spark: SparkSession, root: str) -> DataFrame:
-    m = _model(spark, root)
-    return m.flagged.select("raw_row_id", "total_price", "is_credit", "is_zero_price")
+    m = _model(spark, root, materialize=False)
+    return m.row_flagged.select("raw_row_id", "total_price", "is_credit", "is_zero_price")
 
 
 def flag_price_inconsistency(spark: SparkSession, root: str) -> DataFrame:
-    m = _model(spark, root)
-    return m.flagged.select("raw_row_id", "quantity", "unit_price", "total_price", "price_consistency_flag")
+    m = _model(spark, root, materialize=False)
+    return m.row_flagged.select("raw_row_id", "quantity", "unit_price", "total_price", "price_consistency_flag")
 
 
 def flag_fiscal_year_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    m = _model(spark, root)
-    return m.flagged.select(
+    m = _model(spark, root, materialize=False)
+    return m.row_flagged.select(
         "raw_row_id",
         F.col("fiscal_year").alias("stated_fiscal_year"),
         C.fiscal_year_label("creation_date").alias("derived_fiscal_year"),
@@ -153,18 +155,20 @@ def flag_fiscal_year_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_purchase_date_out_of_range(spark: SparkSession, root: str) -> DataFrame:
-    m = _model(spark, root)
-    return m.flagged.select("raw_row_id", "creation_date", "purchase_date", "purchase_date_out_of_range")
+    m = _model(spark, root, materialize=False)
+    return m.row_flagged.select("raw_row_id", "creation_date", "purchase_date", "purchase_date_out_of_range")
 
 
 def flag_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    m = _model(spark, root)
-    return m.flagged.select("raw_row_id", "is_exact_duplicate", "dup_occurrence", "group_size")
+    rows = _model(spark, root, materialize=False).staged_with_digest.select("raw_row_id", ROW_DIGEST)
+    marked = FL.flag_exact_duplicates(rows, ROW_DIGEST)
+    return marked.select("raw_row_id", "is_exact_duplicate", "dup_occurrence", "group_size")
 
 
 def flag_price_outliers(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return m.flagged.select("raw_row_id", "total_price", "is_price_outlier")
+    flag = FL.outlier_flag("total_price", m.outlier_threshold)
+    return m.staged.select("raw_row_id", "total_price", flag.alias("is_price_outlier"))
 
 
 def price_outlier_threshold(spark: SparkSession, root: str) -> DataFrame:
@@ -261,6 +265,16 @@ def unit_price_spread_by_commodity(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def spend_by_supplier_certification(spark: SparkSession, root: str) -> DataFrame:
+    """Spend and its share per fiscal year and supplier certification, to follow participation goals."""
+    return _model(spark, root, materialize=False).spend_by_supplier_certification()
+
+
+def split_order_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of orders just under the purchasing limit, placed within days by one department with one supplier."""
+    return find_split_orders(read_table(spark, root, SMALL_ORDERS_TABLE))
+
+
 def department_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).department_quality_summary()
 

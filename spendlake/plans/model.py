@@ -68,6 +68,11 @@ class SpendModel:
         """Staged rows with the eight flags and ``group_size``."""
         return transform.with_quality_flags(self.staged_with_digest, self.outlier_threshold)
 
+    @cached_property
+    def row_flagged(self) -> DataFrame:
+        """Staged rows with the five flags that need no other line."""
+        return transform.with_row_flags(self.staged)
+
     @cached_property
     def enriched(self) -> DataFrame:
         return self.flagged.select(*ENRICHED_COLUMNS)
@@ -130,6 +135,9 @@ class SpendModel:
     def spend_by_unspsc_segment(self) -> DataFrame:
         return views.spend_by_unspsc_segment(self.spend_lines, self.dim_unspsc)
 
+    def spend_by_supplier_certification(self) -> DataFrame:
+        return views.spend_by_supplier_certification(self.spend_lines, self.dim_date)
+
     def supplier_concentration_by_fiscal_year(self) -> DataFrame:
         return views.supplier_concentration(self.supplier_spend_by_fiscal_year())
 

@@ -27,23 +27,29 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def with_quality_flags(staged_with_digest: DataFrame, outlier_threshold: float | None) -> DataFrame:
-    """Staged rows plus the eight flags and ``group_size``.
-
-    The only shuffle is the duplicate grouping on the row digest; the
-    outlier threshold arrives as one scalar.
-    """
-    flagged = staged_with_digest.select(
+def with_row_flags(staged: DataFrame) -> DataFrame:
+    """Staged rows plus the five flags that a line's own values decide (no shuffle)."""
+    return staged.select(
         "*",
         FL.credit_flag("total_price").alias("is_credit"),
         FL.zero_price_flag("total_price").alias("is_zero_price"),
-        FL.outlier_flag("total_price", outlier_threshold).alias("is_price_outlier"),
         FL.price_inconsistency_flag("quantity", "unit_price", "total_price").alias("price_consistency_flag"),
         FL.fiscal_year_mismatch_flag("creation_date", "fiscal_year", FISCAL_START_MONTH).alias(
             "fiscal_year_mismatch"
         ),
         FL.date_out_of_range_flag("purchase_date", "creation_date").alias("purchase_date_out_of_range"),
     )
+
+
+def with_quality_flags(staged_with_digest: DataFrame, outlier_threshold: float | None) -> DataFrame:
+    """Staged rows plus the eight flags and ``group_size``.
+
+    The only shuffle is the duplicate grouping on the row digest; the
+    outlier threshold arrives as one scalar.
+    """
+    flagged = with_row_flags(staged_with_digest).withColumn(
+        "is_price_outlier", FL.outlier_flag("total_price", outlier_threshold)
+    )
     return FL.flag_exact_duplicates(flagged, ROW_DIGEST).drop(ROW_DIGEST)
 
 

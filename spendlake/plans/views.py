@@ -124,6 +124,34 @@ def supplier_spend_by_fiscal_year(fact: DataFrame, suppliers: DataFrame, calenda
     )
 
 
+def spend_by_supplier_certification(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per fiscal year, spend with suppliers holding each certification, and its share of the year's spend.
+
+    A line counts in full under each of its certifications, so shares may add
+    up to more than 1; lines that list none have a null certification.  Lines
+    are grouped by their whole list first, so only lists are exploded.
+    """
+    dates = F.broadcast(calendar.select("date_key", "fiscal_year"))
+    lists = (
+        lines.join(dates, F.col("creation_date_key") == F.col("date_key"))
+        .groupBy("fiscal_year", "supplier_qualifications")
+        .agg(F.sum("total_price").alias("_spend"), F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_year", F.sum("_spend").over(Window.partitionBy("fiscal_year")))
+    )
+    held = F.array_distinct(F.filter(F.split("supplier_qualifications", " "), lambda c: c != ""))
+    share = F.when(F.col("_year") != 0, F.col("total_spend").cast("double") / F.col("_year").cast("double"))
+    return (
+        lists.select("*", F.explode_outer(held).alias("certification"))
+        .groupBy("fiscal_year", "certification")
+        .agg(
+            F.sum("_spend").cast(SPEND_TYPE).alias("total_spend"),
+            F.sum("_lines").alias("line_count"),
+            F.first("_year").alias("_year"),
+        )
+        .select("fiscal_year", "certification", "total_spend", "line_count", share.alias("spend_share"))
+    )
+
+
 def department_quality_summary(fact: DataFrame, departments: DataFrame) -> DataFrame:
     """Per department: spend, lines, flagged-line counts and repeat spend."""
     per_key = fact.groupBy("department_key").agg(

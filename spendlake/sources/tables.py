@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLE = "po_raw"
 EXPORT_FILES_TABLE = "po_export_files"
 COLUMN_MAP_TABLE = "po_column_map"
+SMALL_ORDERS_TABLE = "po_small_orders"
 
 
 def table_path(root: str, name: str) -> str:
