@@ -410,6 +410,24 @@ def load_export_files(
     return written, refused
 
 
+def rebuild_from_exports(spark: SparkSession, files: DataFrame, column_map: DataFrame, warehouse: str) -> DataFrame:
+    """Load export files and publish every layer built from them; row counts per written table.
+
+    The new load gets a folder of its own, and the tables of the earlier
+    load are withdrawn before new ones are built.  Refused files are listed
+    with their reasons in the table refused_files beside the load.  If no
+    file is accepted, the earlier tables stay and the result is empty.
+    """
+    folder = os.path.join(warehouse, "loads", W.new_run_id())
+    raw, refused = load_export_files(spark, files, column_map, os.path.join(folder, "purchase_orders"))
+    W.write_table(refused, os.path.join(folder, "refused_files"))
+    row = spark.createDataFrame([("raw", "purchase_orders", raw.count())], "layer string, table_name string, row_count bigint")
+    if raw.isEmpty():
+        return row.limit(0)
+    W.withdraw(spark, warehouse)
+    return row.unionByName(W.refresh_warehouse(spark, raw, warehouse))
+
+
 def load_raw_exports(spark: SparkSession, root: str) -> DataFrame:
     """Load every well-formed export file verbatim into the raw table."""
     files, column_map = _export_tables(spark, root)
@@ -447,6 +465,28 @@ def refresh_warehouse(spark: SparkSession, root: str, stage: str = "all") -> Dat
     return W.refresh_warehouse(spark, read_raw(spark, root), _warehouse(spark), stage=stage)
 
 
+def rebuild_warehouse_from_exports(spark: SparkSession, root: str) -> DataFrame:
+    """From the CSV export files to a published star schema in one run."""
+    folder = W.shared_folder(spark, "spendlake-export-warehouse")
+    return rebuild_from_exports(spark, *_export_tables(spark, root), folder)
+
+
+def update_warehouse_with_new_extracts(
+    spark: SparkSession, root: str, cutoff: str = "2015-07-01 00:00:00"
+) -> DataFrame:
+    """Publish the rows that arrived before ``cutoff``, then update with all others; changes per table."""
+    folder = os.path.join(W.shared_folder(spark, "spendlake-updates"), W.new_run_id())
+    raw = read_raw(spark, root)
+    W.refresh_warehouse(spark, raw.filter(F.col("extracted_at") < F.lit(cutoff).cast("timestamp_ntz")), folder)
+    return W.update_warehouse(spark, raw, folder)
+
+
+def reconcile_published_views(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the warehouse, then compare its five spend views with its fact table through SQL."""
+    refresh_warehouse(spark, root)
+    return W.reconcile_published_views(spark, _warehouse(spark))
+
+
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
     """Refresh through the marts and return the row counts of the star-schema tables."""
     report = W.refresh_warehouse(spark, read_raw(spark, root), _warehouse(spark), stage="all")

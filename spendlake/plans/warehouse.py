@@ -63,9 +63,13 @@ def refresh_warehouse(
     stage: str = "all",
     strict: bool = True,
     outlier_percentile: float = OUTLIER_PERCENTILE,
+    parsed_before: DataFrame | None = None,
 ) -> DataFrame:
     """Build, write, check and publish the layers up to ``stage``.
 
+    ``parsed_before`` (see ``parsed_rows``) spares parsing raw rows again
+    that an earlier refresh has parsed.
+
     Returns (layer, table_name, row_count) for every table written.  Raises
     ``CheckFailed`` without publishing when raw rows do not reconcile with
     accepted plus rejected rows, or (``strict``) when keys repeat, required
@@ -87,7 +91,11 @@ def refresh_warehouse(
         return write_table(df, os.path.join(run_dir, "_work", name))
 
     # The parsed rows are written once; every later layer reads them.
-    parsed = work("parsed", staging.parse_export(raw, keep_digest=True))
+    if parsed_before is None:
+        parsed = work("parsed", staging.parse_export(raw, keep_digest=True))
+    else:
+        new = raw.join(parsed_before.select("raw_row_id"), "raw_row_id", "left_anti")
+        parsed = work("parsed", parsed_before.unionByName(staging.parse_export(new, keep_digest=True)))
     keyed = staging.accepted_rows(parsed, keep_digest=True)
     staged = put("staging", "purchase_orders", keyed.select(*STAGING_COLUMNS))
     put("staging", "rejected_rows", staging.rejected_rows(parsed))
@@ -150,7 +158,7 @@ def _pointer(warehouse: str) -> str:
     return os.path.join(warehouse, "published")
 
 
-def publish(spark: SparkSession, warehouse: str, run_id: str, stage: str) -> None:
+def publish(spark: SparkSession, warehouse: str, run_id: str | None, stage: str | None) -> None:
     """Make ``run_id`` the run that readers see.
 
     Adds a row and never replaces one, so a crash leaves the earlier run in place.
@@ -161,9 +169,24 @@ def publish(spark: SparkSession, warehouse: str, run_id: str, stage: str) -> Non
     ).parquet(_pointer(warehouse))
 
 
+def withdraw(spark: SparkSession, warehouse: str) -> None:
+    """Stop serving the published run, because its source has been loaded anew."""
+    publish(spark, warehouse, None, None)
+
+
 def published_run(spark: SparkSession, warehouse: str) -> dict:
+    """The latest published run; raises ``CheckFailed`` when it was withdrawn and not replaced."""
     runs = spark.read.parquet(_pointer(warehouse))
-    return runs.orderBy(F.desc("published_at"), F.desc("run_id")).first().asDict()
+    run = runs.orderBy(F.desc("published_at"), F.desc("run_id")).first().asDict()
+    if run["run_id"] is None:
+        raise CheckFailed("nothing was published since the last load")
+    return run
+
+
+def parsed_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The parsed raw rows that the published run was built from."""
+    run = published_run(spark, warehouse)
+    return spark.read.parquet(os.path.join(warehouse, "runs", run["run_id"], "_work", "parsed"))
 
 
 def published_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
@@ -199,6 +222,67 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[st
     return names
 
 
+def reconcile_published_views(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Totals of the five spend views over the published tables, and what each misses of the fact."""
+    register_views(spark, published_tables(spark, warehouse))
+    totals = " UNION ALL ".join(
+        f"""SELECT '{name.removeprefix("v_")}' AS view_name, count(*) AS view_rows,
+                   CAST(sum(total_spend) AS DECIMAL(28, 4)) AS total_spend,
+                   coalesce(sum(line_count), 0) AS line_count
+            FROM {name}"""
+        for name in VIEW_NAMES
+    )
+    return spark.sql(
+        f"""SELECT view_name, view_rows, total_spend, line_count,
+                   (SELECT count(*) FROM fact_purchase_orders) - line_count AS missing_lines,
+                   CAST((SELECT coalesce(sum(total_price), 0) FROM fact_purchase_orders)
+                        - coalesce(total_spend, 0) AS DECIMAL(28, 4)) AS missing_spend
+            FROM ({totals})"""
+    )
+
+
+CHANGING_TABLES = {
+    "dim_department": ["department_name"],
+    "dim_supplier": ["supplier_code"],
+    "dim_unspsc": ["unspsc_code"],
+    "fact_purchase_orders": ["raw_row_id"],
+    "bridge_po_classification": ["raw_row_id", "unspsc_code"],
+}
+
+
+def table_changes(before: DataFrame, after: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """How many rows of a table have a new key, or an old key with other values."""
+
+    def rows(df: DataFrame, values: str) -> DataFrame:
+        return df.select(*keys, F.struct(F.lit(0), *[c for c in after.columns if c not in keys]).alias(values))
+
+    pairs = rows(after, "_new").join(rows(before, "_old"), keys, "left")
+    known = F.col("_old").isNotNull()
+    return pairs.agg(
+        F.lit(name).alias("table_name"),
+        F.lit(before.count()).cast("bigint").alias("rows_before"),
+        F.count_if(~known).alias("added_rows"),
+        F.count_if(known & ~F.col("_new").eqNullSafe(F.col("_old"))).alias("changed_rows"),
+        F.count(F.lit(1)).alias("rows_after"),
+    )
+
+
+def update_warehouse(spark: SparkSession, raw: DataFrame, warehouse: str) -> DataFrame:
+    """Bring the published star schema up to date with ``raw``; added and changed rows per table.
+
+    ``raw`` holds the old rows and the new ones.  Only new rows are parsed.
+    The tables themselves are built anew, since late lines can change old
+    rows: department keys shift, names and titles are voted again, the
+    outlier threshold moves and copies arrive.  The same rows applied twice
+    change nothing the second time.
+    """
+    before = published_tables(spark, warehouse)
+    refresh_warehouse(spark, raw, warehouse, parsed_before=parsed_rows(spark, warehouse))
+    after = published_tables(spark, warehouse)
+    changes = [table_changes(before[name], after[name], keys, name) for name, keys in CHANGING_TABLES.items()]
+    return quality.K.union_all(changes)
+
+
 MART_TABLES = [name for layer, name in LAYERS if layer == "marts"]
 
 
