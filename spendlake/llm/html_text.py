@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.llm.batches import in_small_batches
 from spendlake.sources.scratch import spill
 from spendlake.sources.tables import read_table
 
@@ -210,7 +211,7 @@ def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share
     them however many pages it has.
     """
     counts = spill(
-        pages.select(_host("url").alias("host"), "html")
+        in_small_batches(pages.select(_host("url").alias("host"), "html"))
         .mapInArrow(_find_subtrees, "host string, digest bigint")
         .groupBy("host", "digest")
         .agg(F.count(F.lit(1)).alias("pages")),

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm.bag_minhash import HASH_BITS, shingles, signatures
+from spendlake.llm.batches import in_small_batches
 from spendlake.llm.words import mix, slices
 from spendlake.operators.components import connected_components
 from spendlake.sources.scratch import spill
@@ -155,7 +156,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = spill(
-        texts.mapInArrow(
+        in_small_batches(texts).mapInArrow(
             _sign, "doc_id bigint, digest bigint, digest2 bigint, signature binary, bands array<bigint>"
         ),
         "signatures",

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendlake.llm.batches import in_small_batches
 from spendlake.llm.words import slices
 from spendlake.sources.scratch import spill
 from spendlake.sources.tables import read_table
@@ -105,7 +106,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(
         cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids binary"
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from spendlake.llm.batches import in_small_batches
 from spendlake.llm.words import buffers, slices, word_hashes
 from spendlake.sources.tables import read_table
 
@@ -27,6 +28,7 @@ ROUNDS = 4
 SURE = 0.98
 RIDGE = 1.0
 NAME_BUCKETS = 32
+VIEWED_BYTES = 512 << 10
 
 # Kinds of bytes: other, lower case, upper case, digit, space, line end, sentence mark, symbol, non-ASCII.
 _KINDS = np.zeros(256, np.int64)
@@ -71,7 +73,7 @@ def metadata_view(langs: list, sources: list, texts: pa.Array) -> np.ndarray:
 
 def _views(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     langs, sources = batch.column("lang").to_pylist(), batch.column("source").to_pylist()
-    for first, last in slices(batch.column("text")):
+    for first, last in slices(batch.column("text"), VIEWED_BYTES):
         texts = batch.column("text").slice(first, last - first)
         yield text_view(texts), metadata_view(langs[first:last], sources[first:last], texts)
 
@@ -160,7 +162,7 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     # The chosen rows are bounded numbers of small rows: safe to broadcast and to collect.
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = (
-        docs.select("doc_id", "text", "lang", "source")
+        in_small_batches(docs.select("doc_id", "text", "lang", "source"))
         .join(F.broadcast(chosen.select("doc_id", F.col("label").cast("int").alias("label"))), "doc_id")
         .mapInArrow(measure, f"doc_id {kind}, label int, x array<float>")
         .toArrow()
@@ -188,7 +190,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
             yield batch.append_column("quality_score", pa.array(np.concatenate(scores or [np.empty(0)])))
 
     schema = StructType([*rows.schema.fields, StructField("quality_score", DoubleType())])
-    return rows.mapInArrow(score, schema)
+    return in_small_batches(rows).mapInArrow(score, schema)
 
 
 def score_document_quality(spark: SparkSession, root: str) -> DataFrame:

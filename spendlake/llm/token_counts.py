@@ -22,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.llm.batches import in_small_batches
 from spendlake.llm.words import slices
 from spendlake.sources.tables import read_table
 
@@ -156,7 +157,9 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, n_bytes bigint, n_tokens bigint")
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(
+        count, f"doc_id {kind}, n_bytes bigint, n_tokens bigint"
+    )
 
 
 def count_document_tokens(spark: SparkSession, root: str, vocabulary_path: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.llm.batches import in_small_batches
 from spendlake.llm.words import grams, slices, word_hashes
 from spendlake.sources.tables import read_table
 
@@ -137,7 +138,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> Dat
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": scores})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(score, f"doc_id {kind}, score double")
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -75,7 +75,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first, last = np.flatnonzero(starts), np.flatnonzero(ends)
     length = 1 << max(21, int(len(data)).bit_length())
     up, down = _powers(length)
-    sums = np.cumsum(_BYTE_VALUES[data] * up[: len(data)])
+    sums = _BYTE_VALUES[data]
+    sums *= up[: len(data)]
+    np.cumsum(sums, out=sums)
     before = np.where(first > 0, sums[first - 1], np.uint64(0))
     return mix((sums[last] - before) * down[first]), np.searchsorted(first, at).astype(np.int64)
 
