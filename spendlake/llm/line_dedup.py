@@ -1,9 +1,11 @@
-"""Removal of boilerplate lines that spread over many sites.
+"""Removal of boilerplate lines that spread over many sites, and of repeated long lines.
 
 How widely a line spreads is the number of distinct sites that carry it.  A
 small HyperLogLog sketch per line hash estimates that; sketches merge by
 aggregation, so a line that a third of all documents carry costs one sketch
-per task.  Lines whose estimate lies near the threshold get an exact count.
+per task.  Lines whose estimate lies near the threshold get an exact count.  A
+line of more than 50 words doesn't recur by chance, so it counts as repeated
+from the second document on, whatever the sites.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from spendlake.sources.tables import read_table
 
 LEAST_SITES = 5
 LEAST_WORDS = 3
+# Longer lines go from the second document on.
+LONG_WORDS = 50
 SKETCH_SIZE_LOG2 = 8
 # Four standard errors of a sketch of that size.
 MARGIN = 4 * 1.04 / 2 ** (SKETCH_SIZE_LOG2 / 2)
@@ -23,7 +27,7 @@ HASHES = ["_hash", "_hash2"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(_id, _site, _at, two hashes) of every line of at least ``LEAST_WORDS`` words."""
+    """(_id, _site, _at, _long, two hashes) of every line of at least ``LEAST_WORDS`` words."""
     line = F.trim("_line")
     return (
         docs.select(
@@ -32,18 +36,30 @@ def _lines(docs: DataFrame) -> DataFrame:
             F.posexplode(F.split("text", "\n")).alias("_at", "_line"),
         )
         .filter(line.rlike(rf"^(?:\S+\s+){{{LEAST_WORDS - 1}}}\S"))
-        .select("_id", "_site", "_at", F.xxhash64(line).alias("_hash"), F.xxhash64(F.lit(1), line).alias("_hash2"))
+        .select(
+            "_id",
+            "_site",
+            "_at",
+            line.rlike(rf"^(?:\S++\s++){{{LONG_WORDS}}}\S").alias("_long"),
+            F.xxhash64(line).alias("_hash"),
+            F.xxhash64(F.lit(1), line).alias("_hash2"),
+        )
     )
 
 
 def spread_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
-    """Hashes of the lines on at least ``least_sites`` sites, with where each occurs first."""
+    """Hashes of the lines on at least ``least_sites`` sites, with where each occurs first.
+
+    Lines of more than ``LONG_WORDS`` words are among them from two documents on.
+    """
     sketches = _lines(docs).groupBy(*HASHES).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("_site", F.lit(SKETCH_SIZE_LOG2))).alias("_sites"),
-        F.min(F.struct("_id", "_at")).alias("_first"),
+        F.min(F.when(F.col("_id").isNotNull(), F.struct("_id", "_at"))).alias("_first"),
+        # The smallest and the largest id differ from the second document on.
+        F.coalesce(F.max("_long") & (F.min("_id") != F.max("_id")), F.lit(False)).alias("_repeated"),
     )
-    likely = spill(sketches.filter(F.col("_sites") >= least_sites * (1 - MARGIN)), "spread-lines")
-    sure = F.col("_sites") > least_sites * (1 + MARGIN)
+    likely = spill(sketches.filter(F.col("_repeated") | (F.col("_sites") >= least_sites * (1 - MARGIN))), "spread-lines")
+    sure = F.col("_repeated") | (F.col("_sites") > least_sites * (1 + MARGIN))
     near = likely.filter(~sure).select(*HASHES)
     exact = (
         _lines(docs)
@@ -63,7 +79,8 @@ def spread_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
 def remove_spread_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     """All rows and columns of ``docs``, without lines that ``least_sites`` sites or more carry.
 
-    Adds n_removed, the number of lines taken out.  A line stays where it
+    Lines of more than 50 words go as soon as two documents carry them, also
+    on one site.  Adds n_removed, the number of lines taken out.  A line stays where it
     occurs first (smallest doc_id), so no content is lost.  Lines are
     compared without their outer spaces; those of fewer than three words
     always stay, as they recur by chance.  ``docs`` needs doc_id, text and
@@ -89,5 +106,5 @@ def remove_spread_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> Data
 
 
 def remove_boilerplate(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's text without cross-site boilerplate lines, and how many lines went."""
+    """Every document's text without boilerplate and repeated long lines, and how many lines went."""
     return remove_spread_lines(read_table(spark, root, "documents")).select("doc_id", "source", "text", "n_removed")

@@ -104,23 +104,35 @@ def test_signatures_estimate_weighted_jaccard():
 
 
 def test_boilerplate_lines_go_except_their_first(docs, rows, empty):
-    sites, first = defaultdict(set), {}
+    sites, ids, first = defaultdict(set), defaultdict(set), {}
     for row in rows:
         for at, line in enumerate((row[1] or "").split("\n")):
             if len(line.split()) >= 3:
                 sites[line.strip(" ")].add(row[3] or "")
+                ids[line.strip(" ")].add(row[0])
                 first.setdefault(line.strip(" "), (row[0], at))
+    spread = {x for x in sites if len(sites[x]) >= 4 or len(x.split()) > 50 and len(ids[x]) > 1}
     cleaned = remove_spread_lines(docs, least_sites=4)
     assert cleaned.columns == [*docs.columns, "n_removed"]
     found = {r.doc_id: r for r in cleaned.collect()}
     assert len(found) == len(rows) and any(r.n_removed for r in found.values())
     for row in rows:
         lines = None if row[1] is None else row[1].split("\n")
-        kept = lines and [x for k, x in enumerate(lines) if len(sites[x.strip(" ")]) < 4 or first[x.strip(" ")] == (row[0], k)]
+        kept = lines and [x for k, x in enumerate(lines) if x.strip(" ") not in spread or first[x.strip(" ")] == (row[0], k)]
         assert found[row[0]].text == (None if lines is None else "\n".join(kept))
     assert remove_spread_lines(empty).count() == 0
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    """Invented lines of 50 and 51 words, all on one site."""
+    short, long = " ".join(f"a{k}" for k in range(50)), " ".join(f"b{k}" for k in range(51))
+    alone = long.upper()
+    texts = [(1, f"{alone}\n{alone}"), (2, f"{short}\n{long}"), (3, f"{long} \nown\n{short}"), (4, long), (None, long)]
+    table = spark.createDataFrame([(k, t, "s") for k, t in texts], "doc_id bigint, text string, source string")
+    found = {r.doc_id: (r.text, r.n_removed) for r in remove_spread_lines(table).collect()}
+    assert found == {1: (texts[0][1], 0), 2: (texts[1][1], 0), 3: (f"own\n{short}", 1), 4: ("", 1), None: (long, 0)}
+
+
 def test_contamination_matches_every_window(spark, docs, rows, empty):
     long = rows[2][1].split()
     items = [(1, " ".join(long[20:45]).upper()), (2, "one two"), (3, None), (1, " ".join(long[20:45]).upper()), (None, "ünï X"), (4, "--")]
