@@ -6,7 +6,9 @@ agree on a band form a bucket.  A bucket is compared signature by signature
 inside tasks, in blocks of bounded size, and gives only its strongest links:
 a maximum spanning forest, which connects whatever any threshold connects,
 and each document's closest others.  Each link is then verified by the exact
-multiset overlap of the two texts, and linked documents form a class.
+multiset overlap of the two texts, and linked documents form a class.  As a
+failed link may hide a true one further down, buckets that still hold several
+classes are searched again for more links between them, in the end for all.
 """
 
 from __future__ import annotations
@@ -32,7 +34,10 @@ REGISTERS = BANDS * BAND_REGISTERS
 # Registers that must agree before a pair is worth verifying: 3.75 standard errors below the threshold.
 LEAST_AGREEING = 65
 BLOCK = 1024
-CLOSEST = 3
+# Of how many closest others the links are verified, pass by pass; the last pass takes all.
+CLOSEST = (3, 48, None)
+# Links that a task gathers before it hands them on.
+MOST_LINKS = 1 << 20
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,58 +72,82 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def strongest_links(registers: np.ndarray) -> set[tuple[int, int]]:
-    """Pairs of a maximum spanning forest over agreeing registers, and each row's closest others."""
+def strongest_links(registers: np.ndarray, classes: np.ndarray, closest: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of different classes: a maximum spanning forest over agreeing registers, and each row's closest others.
+
+    ``closest`` is how many others each row gets, None all that agree enough.
+    """
     n = len(registers)
     best, parent, outside = np.full(n, -1), np.zeros(n, np.int64), np.ones(n, bool)
-    links, at = set(), 0
+    links, at = [], 0
     for _ in range(n):
         outside[at] = False
         agree = (registers == registers[at]).sum(1)
-        agree[at] = 0
-        near = np.argpartition(-agree, CLOSEST)[:CLOSEST] if n > CLOSEST + 1 else np.arange(n)
-        links.update((min(at, k), max(at, k)) for k in near.tolist() if agree[k] >= LEAST_AGREEING)
+        agree[classes == classes[at]] = 0
+        if closest is None:
+            near = np.flatnonzero(outside & (agree >= LEAST_AGREEING))
+        else:
+            near = np.argpartition(-agree, closest)[:closest] if n > closest + 1 else np.arange(n)
+            near = near[agree[near] >= LEAST_AGREEING]
+        links.append(np.minimum(near, at) * n + np.maximum(near, at))
         closer = outside & (agree > best)
         best[closer], parent[closer] = agree[closer], at
         following = int(np.where(outside, best, -2).argmax())
         if outside[following] and best[following] >= LEAST_AGREEING:
-            links.add((min(following, int(parent[following])), max(following, int(parent[following]))))
+            one, two = sorted((following, int(parent[following])))
+            links.append(np.array([one * n + two]))
         at = following
-    return links
+    return np.divmod(np.unique(np.concatenate(links)), n)
+
+
+def _compare(closest: int | None):
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found, size = [], 0
+            for members in frame["members"]:
+                ids = np.array([m["doc_id"] for m in members])
+                classes = np.array([m["class_id"] for m in members])
+                registers = np.frombuffer(b"".join(m["signature"] for m in members), "<u2").reshape(len(ids), -1)
+                one, two = (ids[k] for k in strongest_links(registers, classes, closest))
+                found.append(pd.DataFrame({"a": np.minimum(one, two), "b": np.maximum(one, two)}))
+                size += len(one)
+                if size >= MOST_LINKS:
+                    yield pd.concat(found)
+                    found, size = [], 0
+            if found:
+                yield pd.concat(found)
 
+    return compare
 
-def _compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        left, right = [], []
-        for members in frame["members"]:
-            ids = [m["doc_id"] for m in members]
-            registers = np.frombuffer(b"".join(m["signature"] for m in members), "<u2").reshape(len(ids), -1)
-            for a, b in strongest_links(registers):
-                left.append(min(ids[a], ids[b]))
-                right.append(max(ids[a], ids[b]))
-        yield pd.DataFrame({"a": left, "b": right})
 
+def candidate_links(signed: DataFrame, closest: int | None) -> DataFrame:
+    """Distinct pairs (a, b) of documents of different classes that are worth verifying.
 
-def candidate_links(signed: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of documents worth verifying; ``signed`` has doc_id, signature and bands."""
-    keys = signed.select("doc_id", F.explode("bands").alias("key"))
-    buckets = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    ``signed`` has doc_id, class_id, signature and bands.
+    """
+    keys = signed.select("doc_id", "class_id", F.explode("bands").alias("key"))
+    buckets = (
+        keys.groupBy("key")
+        .agg(F.count(F.lit(1)).alias("size"), F.min("class_id").alias("_least"), F.max("class_id").alias("_most"))
+        .filter("_least != _most")
+        .select("key", "size")
+    )
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     # Of a bucket of several blocks, each two blocks meet in a task of their own.
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     members = (
-        spill(keys.join(buckets, "key"), "near-buckets")
+        spill(keys.drop("class_id").join(buckets, "key"), "near-buckets")
         .select("doc_id", "key", own.alias("own"), blocks.alias("blocks"), other.alias("other"))
         .filter("blocks = 1 or own != other")
         .select("doc_id", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
     return (
-        members.join(signed.select("doc_id", "signature"), "doc_id")
+        members.join(signed.select("doc_id", "class_id", "signature"), "doc_id")
         .groupBy("key", "low", "high")
-        .agg(F.collect_list(F.struct("doc_id", "signature")).alias("members"))
+        .agg(F.collect_list(F.struct("doc_id", "class_id", "signature")).alias("members"))
         .select("members")
-        .mapInPandas(_compare, "a bigint, b bigint")
+        .mapInPandas(_compare(closest), "a bigint, b bigint")
         .distinct()
     )
 
@@ -144,6 +173,15 @@ def _overlap(similarity: float):
     return verify
 
 
+def _verified(links: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``links`` (a, b) whose texts are near duplicates."""
+    return (
+        links.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .mapInArrow(_overlap(similarity), "a bigint, b bigint")
+    )
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) for every row: documents linked by near duplicates share a class.
 
@@ -164,16 +202,25 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     bags = ["digest", "digest2"]
     same = spill(signed.groupBy(*bags).agg(F.min("doc_id").alias("first")), "same-bags")
     representatives = signed.join(same.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    links = spill(candidate_links(representatives), "near-candidates")
+    links = spill(candidate_links(representatives.withColumn("class_id", F.col("doc_id")), CLOSEST[0]), "near-candidates")
     needed = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # The candidates grow with the corpus, so they are never broadcast.
     compared = spill(texts.join(needed.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
-    verified = (
-        links.join(compared.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(compared.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(_overlap(similarity), "a bigint, b bigint")
-    )
-    classes = connected_components(verified, "a", "b").select(F.col("node").alias("first"), "component")
+    verified = spill(_verified(links, compared, similarity), "near-links")
+    classes = connected_components(verified, "a", "b")
+    # Whoever has a link worth verifying had one in the first pass.
+    linked = spill(representatives.join(needed.hint("merge"), "doc_id", "left_semi"), "near-signatures")
+    for closest in CLOSEST[1:]:
+        parted = linked.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            "class_id", F.coalesce("component", "doc_id")
+        )
+        more = spill(candidate_links(parted, closest).join(links, ["a", "b"], "left_anti"), "near-candidates")
+        if more.isEmpty():
+            continue
+        links = links.unionByName(more)
+        verified = verified.unionByName(spill(_verified(more, compared, similarity), "near-links"))
+        classes = connected_components(verified, "a", "b")
+    classes = classes.select(F.col("node").alias("first"), "component")
     named = same.join(classes, "first", "left").select(*bags, F.coalesce("component", "first").alias("class_id"))
     return signed.select("doc_id", *bags).join(named, bags).select("doc_id", "class_id")
 

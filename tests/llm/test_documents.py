@@ -90,6 +90,16 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_partners_are_found_in_a_large_family_just_below_the_threshold(spark):
+    """Invented texts from one template: partners have a similarity of 0.811, all others of 0.769."""
+    common = " ".join(f"t{k}" for k in range(404))
+    texts = [
+        (n, " ".join([common, *(f"p{n // 2}x{k}" for k in range(12)), *(f"o{n}x{k}" for k in range(48))])) for n in range(200)
+    ]
+    table = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(4)
+    assert {r.doc_id: r.class_id for r in near_duplicates(table).collect()} == {n: n - n % 2 for n in range(200)}
+
+
 def test_signatures_estimate_weighted_jaccard():
     rng = np.random.default_rng(1)
     one = {int(k): int(rng.integers(1, 9)) for k in rng.integers(0, 1 << 44, 300)}
