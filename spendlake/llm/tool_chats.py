@@ -93,7 +93,7 @@ def _problems(arguments: str, parameters: str):
 
 
 def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per message or tool call, with its canonical JSON and its place in the conversation.
+    """One row per message, tool call or unused result, with its canonical JSON and its place in the conversation.
 
     ``messages`` has conv_id, turn, role, text, call_id, tool, arguments (a
     JSON object) and after_call_id (the call whose result this one uses, or
@@ -106,10 +106,11 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     json.  Ordering a conversation by ready_turn, depth, turn and call_id
     puts every call after the calls it depends on.  Problems lists failed
     checks: missing, mistyped or unexpected arguments, an unknown tool, no
-    result, a repeated call id, a result without call, or calls that wait
-    for each other (their depth is null).  Of several results for one call
-    the earliest counts; repeated calls share it.  Null texts count as
-    empty, and a null conv_id or call_id links to nothing.
+    result, a repeated call id, a result without call, a repeated result, or
+    calls that wait for each other (their depth is null).  Of several results
+    for one call the earliest counts, and repeated calls share it; each other
+    one is a row of its own.  Null texts count as empty, and a null conv_id or
+    call_id links to nothing.
     """
     calls = messages.filter("role = 'tool_call'").select(
         *LINK, "turn", "tool", "arguments", "after_call_id"
@@ -120,10 +121,11 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("turn", "after_call_id")).alias("_call"), F.count(F.lit(1)).alias("_copies"))
     )
     order = _order(named.select(*LINK, "_call.turn", "_call.after_call_id"))
+    returned = messages.filter("role = 'tool_result'").select(*LINK, "turn", F.coalesce("text", F.lit("")).alias("text"))
     results = (
-        messages.filter("role = 'tool_result'")
+        returned.filter("conv_id is not null and call_id is not null")
         .groupBy(*LINK)
-        .agg(F.min(F.struct("turn", F.coalesce("text", F.lit("")).alias("text"))).alias("_result"))
+        .agg(F.min(F.struct("turn", "text")).alias("_result"))
     )
     linked = named.select(*LINK, "_copies").join(order, LINK).join(results.hint("shuffle_hash"), LINK, "left")
     parameters = (
@@ -172,16 +174,26 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
         F.array().cast("array<string>").alias("problems"),
         F.to_json(F.struct(F.coalesce("text", F.lit("")).alias("content"), F.col("role"))).alias("json"),
     )
-    stray = results.join(named, LINK, "left_anti").select(
-        "conv_id",
-        F.col("_result.turn").alias("ready_turn"),
-        F.lit(0).cast("bigint").alias("depth"),
-        F.col("_result.turn").alias("turn"),
-        F.lit("tool_result").alias("role"),
-        "call_id",
-        F.array(F.lit("result without call")).alias("problems"),
-        F.to_json(
-            F.struct(F.col("_result.text").alias("content"), F.col("call_id").alias("id"), F.lit("tool_result").alias("role"))
-        ).alias("json"),
+    # Equal results of one turn are counted, so that all but the one in use come back.
+    copies = returned.groupBy(*LINK, "turn", "text").agg(F.count(F.lit(1)).alias("_rows"))
+    used = linked.select(*LINK, F.col("_result").alias("_used"), F.lit(True).alias("_called"))
+    in_use = F.col("_used").eqNullSafe(F.struct("turn", "text")).cast("int")
+    unused = (
+        copies.join(used, LINK, "left")
+        .withColumn("_rows", F.col("_rows") - in_use)
+        .filter("_rows > 0")
+        .withColumn("_row", F.explode(F.sequence(F.lit(1).cast("bigint"), "_rows")))
+        .select(
+            "conv_id",
+            F.col("turn").alias("ready_turn"),
+            F.lit(0).cast("bigint").alias("depth"),
+            "turn",
+            F.lit("tool_result").alias("role"),
+            "call_id",
+            F.array(F.when(F.col("_called"), "repeated result").otherwise("result without call")).alias("problems"),
+            F.to_json(
+                F.struct(F.col("text").alias("content"), F.col("call_id").alias("id"), F.lit("tool_result").alias("role"))
+            ).alias("json"),
+        )
     )
-    return plain.unionByName(checked).unionByName(stray)
+    return plain.unionByName(checked).unionByName(unused)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from spendlake.llm.html_text import extract_main_text
 from spendlake.llm.tool_chats import link_tool_calls
 
@@ -61,3 +63,19 @@ def test_calls_meet_their_results_in_order(spark):
     assert [r.call_id for r in chain] == [f"c{k}" for k in range(40)]
     assert linked.filter("conv_id is null").first().problems == ["unexpected z", "no result"]
     assert link_tool_calls(spark.createDataFrame([], MESSAGES), schemas).count() == 0
+
+
+def test_every_result_comes_back(spark):
+    # Made-up results: three for one call, two of them equal, and others that name no call or no conversation.
+    rows = [(1, 0, "tool_call", None, "a", "ping", "{}", None)]
+    rows += [(1, turn, "tool_result", text, "a", None, None, None) for turn, text in ((1, "x"), (1, "x"), (2, None))]
+    rows += [(1, turn, "tool_result", "y", None, None, None, None) for turn in (3, 3, 4)]
+    rows += [(None, 5, "tool_result", text, "a", None, None, None) for text in "zw"]
+    schemas = spark.createDataFrame([("ping", None, None, None)], "tool string, name string, type string, required boolean")
+    linked = link_tool_calls(spark.createDataFrame(rows, MESSAGES), schemas).collect()
+    assert [r.json for r in linked if r.role == "tool_call"] == ['{"arguments":{},"id":"a","result":"x","role":"tool_call","tool":"ping"}']
+    unused = sorted((r.turn, r.problems[0], json.loads(r.json)["content"]) for r in linked if r.role == "tool_result")
+    alone = "result without call"
+    assert unused == [
+        (1, "repeated result", "x"), (2, "repeated result", ""), (3, alone, "y"), (3, alone, "y"), (4, alone, "y"), (5, alone, "w"), (5, alone, "z"),
+    ]
