@@ -1,8 +1,8 @@
 """Main text of web pages, with each site's template removed.
 
 Every page becomes a tree of elements, and every element's subtree gets a
-digest of its tags, attributes and text.  Spark counts, per host, the pages
-on which each digest occurs; subtrees that recur on many pages of a host are
+digest of its tags, attributes and text.  Spark counts, per host, the
+different page contents in which each digest occurs, so copies of a page count once; subtrees that recur on many pages of a host are
 its template and are deleted, as are elements that never hold an article's
 text, such as menus, forms and reader comments.  Of what a page marks as its
 article, only recurring containers go, never single paragraphs.
@@ -26,6 +26,7 @@ from spendlake.sources.tables import read_table
 
 LEAST_PAGES = 3
 LEAST_SHARE = 0.2
+PAGE = ["_page", "_page2"]
 # Deeper elements are read as part of the one around them, as browsers do.
 DEEPEST = 400
 
@@ -147,8 +148,31 @@ def subtrees(node: Node, in_main: bool, found: list[tuple[Node, int]]) -> tuple[
     return content if len(content) < 100 else str(digest), holds
 
 
+def _read(node: Node, in_main: bool) -> bool:
+    return not _never_text(node) or in_main and node.tag == "header" and not node.marks
+
+
+def _has_text(node: Node, in_main: bool) -> bool:
+    return any(
+        bool(c.strip()) if isinstance(c, str) else _read(c, in_main) and _has_text(c, in_main) for c in node.children
+    )
+
+
+def _holders(node: Node, in_main: bool) -> Iterator[Node]:
+    """The elements below ``node`` that each hold all of its text."""
+    while not any(isinstance(c, str) and c.strip() for c in node.children):
+        below = [c for c in node.children if not isinstance(c, str) and _read(c, in_main) and _has_text(c, in_main)]
+        if len(below) != 1:
+            return
+        node = below[0]
+        yield node
+
+
 def main_text(root: Node, template: set[int]) -> str:
-    """The article's blocks, one a line, without the subtrees whose digest is in ``template``."""
+    """The article's blocks, one a line, without the subtrees whose digest is in ``template``.
+
+    A subtree that holds all of the text always stays.
+    """
     dropped: set[int] = set()
     if template:
         found: list[tuple[Node, int]] = []
@@ -168,7 +192,7 @@ def main_text(root: Node, template: set[int]) -> str:
         for child in node.children:
             if isinstance(child, str):
                 blocks[-1].append(child)
-            elif id(child) in dropped or _never_text(child) and not (in_main and child.tag == "header" and not child.marks):
+            elif id(child) in dropped or not _read(child, in_main):
                 continue
             elif child.tag in ("br", "wbr"):
                 blocks[-1].append(" " if child.tag == "br" else "")
@@ -180,6 +204,8 @@ def main_text(root: Node, template: set[int]) -> str:
                 blocks.append([])
 
     marked = list(articles(root))
+    if dropped and len(marked) < 2:
+        dropped -= {id(node) for node in _holders(marked[0] if marked else root, bool(marked))}
     for node in marked or [root]:
         blocks.append([])
         read(node, bool(marked))
@@ -193,38 +219,50 @@ def _host(url: str) -> Column:
 
 def _find_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, digests = [], []
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
+        rows, contents, digests = [], [], []
+        for k, page in enumerate(batch.column("html")):
+            root = parse(page.as_py() or "")
             found: list[tuple[Node, int]] = []
-            subtrees(parse(page.as_py() or ""), False, found)
-            distinct = {0} | {digest for _, digest in found}  # 0 counts the page itself
-            hosts += [host] * len(distinct)
+            subtrees(root, False, found)
+            distinct = {digest for _, digest in found}
+            rows += [k] * len(distinct)
+            contents += [_digest(main_text(root, set()))] * len(distinct)
             digests += distinct
-        yield pa.record_batch({"host": pa.array(hosts, pa.string()), "digest": pa.array(digests, pa.int64())})
+        columns = {name: batch.column(name).take(pa.array(rows, pa.int64())) for name in ("host", *PAGE)}
+        yield pa.record_batch(columns | {"content": pa.array(contents, pa.int64()), "digest": pa.array(digests, pa.int64())})
+
+
+def _keyed(pages: DataFrame) -> DataFrame:
+    """``pages`` with their host and two hashes of host and page, which copies share."""
+    host = _host("url")
+    return pages.withColumns({"host": host, "_page": F.xxhash64(host, "html"), "_page2": F.xxhash64(F.lit(1), host, "html")})
 
 
-def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """(host, template): digests of the subtrees that recur on many pages of each host.
+def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+    """(_page, _page2, template): digests of the subtrees of each page that recur on its host.
 
-    A subtree recurs when at least ``least_pages`` pages and ``least_share``
-    of the host's pages hold it, so a host has only a bounded number of
-    them however many pages it has.
+    A subtree recurs when at least ``least_pages`` pages of different text
+    and ``least_share`` of the host's hold it.  A page gets only the digests
+    that it holds itself.
     """
-    counts = spill(
-        in_small_batches(pages.select(_host("url").alias("host"), "html"))
-        .mapInArrow(_find_subtrees, "host string, digest bigint")
-        .groupBy("host", "digest")
-        .agg(F.count(F.lit(1)).alias("pages")),
+    held = spill(
+        in_small_batches(_keyed(pages).select("host", *PAGE, "html")).mapInArrow(
+            _find_subtrees, "host string, _page bigint, _page2 bigint, content bigint, digest bigint"
+        ),
         "page-subtrees",
     )
-    sizes = counts.filter("digest = 0").select("host", F.col("pages").alias("host_pages"))
-    return (
-        counts.filter((F.col("digest") != 0) & (F.col("pages") >= least_pages))
+    sizes = held.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+    recurring = (
+        held.select("host", "digest", "content")
+        .distinct()
+        .groupBy("host", "digest")
+        .agg(F.count(F.lit(1)).alias("pages"))
+        .filter(F.col("pages") >= least_pages)
         .join(sizes, "host")
         .filter(F.col("pages") >= F.col("host_pages") * least_share)
-        .groupBy("host")
-        .agg(F.collect_list("digest").alias("template"))
+        .select("host", "digest")
     )
+    return held.join(recurring, ["host", "digest"]).groupBy(*PAGE).agg(F.collect_set("digest").alias("template"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,12 +282,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Null and empty pages, and pages that are all template, give an empty
     text.  Pages without a URL count as one host.
     """
-    templates = spill(site_templates(pages), "site-templates")
+    templates = spill(page_templates(pages), "page-templates")
     kind = pages.schema["page_id"].dataType.simpleString()
     return (
-        pages.select("page_id", "url", "html")
-        .withColumn("host", _host("url"))
-        .join(templates, "host", "left")
+        _keyed(pages.select("page_id", "url", "html"))
+        .join(templates, PAGE, "left")
         .select("page_id", "url", "html", "template")
         .mapInArrow(_extract, f"page_id {kind}, url string, text string")
     )

@@ -29,6 +29,14 @@ def test_templates_and_asides_go(spark):
     assert extract_main_text(table.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    """Invented pages: three copies each of a plain page and of an article with a list."""
+    plain, article = "<div><p>One</p><p>Two</p></div><div>Three</div>", "<article><p>Own</p><ul><li>First</li></ul></article>"
+    pages = [(n, None, plain if n < 3 else article) for n in range(6)] + [(n, None, f"<p>Other {n}</p>") for n in range(6, 9)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert found == {n: "One\nTwo\nThree" if n < 3 else "Own\nFirst" if n < 6 else f"Other {n}" for n in range(9)}
+
+
 MESSAGES = "conv_id bigint, turn bigint, role string, text string, call_id string, tool string, arguments string, after_call_id string"
 
 
