@@ -25,7 +25,6 @@ from spendlake.sources.scratch import spill
 from spendlake.sources.tables import read_table
 
 LEAST_PAGES = 3
-LEAST_SHARE = 0.2
 PAGE = ["_page", "_page2"]
 # Deeper elements are read as part of the one around them, as browsers do.
 DEEPEST = 400
@@ -238,11 +237,11 @@ def _keyed(pages: DataFrame) -> DataFrame:
     return pages.withColumns({"host": host, "_page": F.xxhash64(host, "html"), "_page2": F.xxhash64(F.lit(1), host, "html")})
 
 
-def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """(_page, _page2, template): digests of the subtrees of each page that recur on its host.
 
     A subtree recurs when at least ``least_pages`` pages of different text
-    and ``least_share`` of the host's hold it.  A page gets only the digests
+    hold it, however many pages the host has.  A page gets only the digests
     that it holds itself.
     """
     held = spill(
@@ -251,15 +250,12 @@ def page_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share
         ),
         "page-subtrees",
     )
-    sizes = held.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
     recurring = (
         held.select("host", "digest", "content")
         .distinct()
         .groupBy("host", "digest")
         .agg(F.count(F.lit(1)).alias("pages"))
         .filter(F.col("pages") >= least_pages)
-        .join(sizes, "host")
-        .filter(F.col("pages") >= F.col("host_pages") * least_share)
         .select("host", "digest")
     )
     return held.join(recurring, ["host", "digest"]).groupBy(*PAGE).agg(F.collect_set("digest").alias("template"))

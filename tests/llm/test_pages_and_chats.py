@@ -37,6 +37,13 @@ def test_copies_of_a_page_are_no_template(spark):
     assert found == {n: "One\nTwo\nThree" if n < 3 else "Own\nFirst" if n < 6 else f"Other {n}" for n in range(9)}
 
 
+def test_a_notice_on_few_pages_of_a_large_site_goes(spark):
+    """Invented pages, of which one in ten holds the same notice."""
+    pages = [(n, "d.example", f"<p>Own {n}</p>" + "<div>Closed on Monday</div>" * (n % 10 == 0)) for n in range(60)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert found == {n: f"Own {n}" for n in range(60)}
+
+
 MESSAGES = "conv_id bigint, turn bigint, role string, text string, call_id string, tool string, arguments string, after_call_id string"
 
 
