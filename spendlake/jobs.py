@@ -18,22 +18,40 @@ from spendlake.functions import cleaning as C
 from spendlake.functions.sql_functions import register_cleaning_functions as register_sql_cleaning_functions
 from spendlake.operators import checks as K
 from spendlake.operators import components as G
+from spendlake.operators import dependencies as D
 from spendlake.operators import flags as FL
 from spendlake.operators import profile as P
 from spendlake.operators import sketches as S
+from spendlake.operators.inclusions import column_inclusions
 from spendlake.operators.quantiles import approx_percentile
 from spendlake.plans import classify as CL
+from spendlake.plans import cube as CU
+from spendlake.plans import marts
+from spendlake.plans import purchasing as B
 from spendlake.plans import quality as Qy
 from spendlake.plans import reports as R
+from spendlake.plans import small_orders as SO
+from spendlake.plans import staging
 from spendlake.plans import views as V
+from spendlake.plans import votes as VO
 from spendlake.plans import warehouse as W
+from spendlake.plans.clustering import file_ranges, write_clustered
 from spendlake.plans.model import SpendModel
 from spendlake.plans.split_orders import split_order_candidates as find_split_orders
 from spendlake.plans.staging import REPAIRED, ROW_DIGEST, repair_inputs, with_repaired_text
+from spendlake.plans.versions import compare_versions
 from spendlake.schema import EXPORT_COLUMNS, TRIMMED_TEXT_COLUMNS
 from spendlake.sources import exports as X
 from spendlake.sources.scratch import spill
-from spendlake.sources.tables import COLUMN_MAP_TABLE, EXPORT_FILES_TABLE, SMALL_ORDERS_TABLE, read_raw, read_table
+from spendlake.sources.tables import (
+    COLUMN_MAP_TABLE,
+    EXPORT_FILES_TABLE,
+    RAW_TABLE,
+    SMALL_ORDERS_TABLE,
+    read_raw,
+    read_table,
+    spread,
+)
 
 _LOG = logging.getLogger(__name__)
 
@@ -279,6 +297,60 @@ def department_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return _model(spark, root).department_quality_summary()
 
 
+def _with_arrival_month(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted lines with the first day of the month in which they arrived."""
+    month = F.trunc(F.col("extracted_at").cast("date"), "month")
+    parsed = staging.parse_export(read_raw(spark, root), keep_digest=False, extra={VO.MONTH: month})
+    return parsed.filter(~F.col(staging.REJECTED_FLAG))
+
+
+def spend_completeness_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each fiscal year's spend was known at the end of every month, to judge recent figures."""
+    arrivals = read_table(spark, root, RAW_TABLE).select(F.trunc(F.col("extracted_at").cast("date"), "month").alias("month"))
+    months = sorted(r.month for r in arrivals.distinct().collect())
+    lines = marts.spend_lines(_with_arrival_month(spark, root), VO.MONTH)
+    return B.spend_completeness(lines, months, marts.dim_date(spark))
+
+
+def off_agreement_spend(spark: SparkSession, root: str) -> DataFrame:
+    """What departments buy outside agreements although one for the same commodity was in use."""
+    m = _model(spark, root, materialize=False)
+    return B.off_agreement_spend(m.spend_lines, m.dim_date)
+
+
+def peak_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The most orders each department had open at once, to plan who records and settles them."""
+    m = _model(spark, root, materialize=False)
+    return B.peak_open_orders(marts.spend_lines(m.row_flagged.filter("purchase_date_out_of_range = false")))
+
+
+def split_spend_over_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every line's spend divided over its commodity codes, so that codes can be summed."""
+    return B.split_spend_over_codes(_model(spark, root, materialize=False).staged)
+
+
+def spend_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Spend, lines and orders for every roll-up of department, fiscal year and segment, from stored cells."""
+    m = _model(spark, root)
+    cells = spill(CU.spend_cells(m.spend_lines, m.dim_date), "spend-cells")
+    return CU.spend_cube(cells, CU.segment_titles(m.staged))
+
+
+def track_voted_names_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a supplier name or commodity title chosen by majority, month by month."""
+    folder = os.path.join(W.shared_folder(spark, "spendlake-votes"), W.new_run_id())
+    VO.add_arrivals(spark, _with_arrival_month(spark, root), folder, None)
+    return VO.vote_changes(VO.stored_votes(spark, os.path.join(folder, "votes")))
+
+
+def stage_small_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Smaller orders' lines, typed, with the supplier name and ZIP code of their date; both tables are written."""
+    parsed = spill(SO.parse_small_orders(spread(read_table(spark, root, SMALL_ORDERS_TABLE))), "small-orders-parsed")
+    folder = W.shared_folder(spark, "spendlake-small-orders")
+    W.write_table(SO.quarantined_lines(parsed), os.path.join(folder, "rejected_lines"))
+    return W.write_table(SO.stage_small_orders(parsed, _model(spark, root, materialize=False).staged), os.path.join(folder, "small_orders"))
+
+
 # -- profiling of the raw export columns ----------------------------------------------
 
 
@@ -310,6 +382,16 @@ def supplier_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return P.name_variants(_raw_export(spark, root), "supplier_code", "supplier_name", top_n=5)
 
 
+def discover_column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Every minimal rule that some columns of the export determine another one."""
+    return D.column_dependencies(_raw_export(spark, root), EXPORT_COLUMNS)
+
+
+def discover_column_inclusions(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that take their values from another one, to find undeclared foreign keys."""
+    return column_inclusions({t: read_table(spark, root, t) for t in (RAW_TABLE, SMALL_ORDERS_TABLE)})
+
+
 def duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
     return P.duplicate_summary(_raw_export(spark, root), EXPORT_COLUMNS)
 
@@ -481,6 +563,22 @@ def update_warehouse_with_new_extracts(
     return W.update_warehouse(spark, raw, folder)
 
 
+def compare_warehouse_versions(spark: SparkSession, root: str, cutoff: str = "2015-07-01 00:00:00") -> DataFrame:
+    """Every row that changed between the version of ``cutoff`` and that of all rows, to see why a figure moved."""
+    folder = os.path.join(W.shared_folder(spark, "spendlake-versions"), W.new_run_id())
+    raw = read_raw(spark, root)
+    W.refresh_warehouse(spark, raw.filter(F.col("extracted_at") < F.lit(cutoff).cast("timestamp_ntz")), folder)
+    before = W.published_tables(spark, folder)
+    W.refresh_warehouse(spark, raw, folder, parsed_before=W.parsed_rows(spark, folder))
+    return compare_versions(before, W.published_tables(spark, folder), W.CHANGING_TABLES)
+
+
+def publish_clustered_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fact clustered by supplier and date; what each of its files covers."""
+    folder = os.path.join(W.shared_folder(spark, "spendlake-clustered-fact"), W.new_run_id())
+    return file_ranges(write_clustered(_model(spark, root).fact, folder))
+
+
 def reconcile_published_views(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the warehouse, then compare its five spend views with its fact table through SQL."""
     refresh_warehouse(spark, root)

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.cleaning import fiscal_quarter, fiscal_year_label
@@ -104,6 +104,12 @@ def dim_unspsc(staged: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def purchase_date_key(start: str = CALENDAR_START, end: str = CALENDAR_END) -> Column:
+    """The purchase date if the calendar has it."""
+    date_ = F.col("purchase_date")
+    return F.when(date_.between(F.lit(start).cast("date"), F.lit(end).cast("date")), date_)
+
+
 def fact_purchase_orders(
     flagged: DataFrame,
     departments: DataFrame,
@@ -117,24 +123,22 @@ def fact_purchase_orders(
     (lines without a department drop out and are counted as fact loss);
     the purchase-date key is a range test against the fixed calendar.
     """
-    start = F.lit(calendar_start).cast("date")
-    end = F.lit(calendar_end).cast("date")
-    pdate = F.col("purchase_date")
     lines = flagged.filter(F.col("department_name").isNotNull()).withColumns(
         {
             "unspsc_code": F.col("normalized_unspsc"),
             "creation_date_key": F.col("creation_date"),
-            "purchase_date_key": F.when(pdate.between(start, end), pdate),
+            "purchase_date_key": purchase_date_key(calendar_start, calendar_end),
         }
     )
     return lines.join(departments, "department_name").select(*FACT_COLUMNS)
 
 
-def spend_lines(staged: DataFrame) -> DataFrame:
+def spend_lines(staged: DataFrame, *more: str) -> DataFrame:
     """The fact's rows with what the spend views read: no flags, and the department by name.
 
     Every named department has a dimension row, so lines with a name are
-    exactly the fact's rows, and no line is joined to learn that.
+    exactly the fact's rows, and no line is joined to learn that.  ``more``
+    names further columns to keep.
     """
     return staged.filter(F.col("department_name").isNotNull()).select(
         "raw_row_id",
@@ -142,11 +146,14 @@ def spend_lines(staged: DataFrame) -> DataFrame:
         "supplier_code",
         F.col("normalized_unspsc").alias("unspsc_code"),
         F.col("creation_date").alias("creation_date_key"),
+        purchase_date_key().alias("purchase_date_key"),
+        "lpa_number",
         "supplier_qualifications",
         "acquisition_method",
         "purchase_order_number",
         "unit_price",
         "total_price",
+        *more,
     )
 
 

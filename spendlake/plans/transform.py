@@ -59,7 +59,7 @@ def supplier_canonical(staged: DataFrame) -> DataFrame:
     return majority_vote(voters, ["supplier_code"], "supplier_name")
 
 
-def _code_fragments(codes: Column) -> Column:
+def code_fragments(codes: Column) -> Column:
     """Distinct non-empty LF-separated fragments, each without outer spaces."""
     parts = F.transform(F.split(F.trim(codes), "\n"), lambda x: F.trim(x))
     return F.array_distinct(F.filter(parts, lambda x: x != F.lit("")))
@@ -68,7 +68,7 @@ def _code_fragments(codes: Column) -> Column:
 def po_classification(staged: DataFrame) -> DataFrame:
     """One row per accepted line and distinct code of its code list (no shuffle)."""
     return staged.select(
-        "raw_row_id", F.explode(_code_fragments(F.col("classification_codes_raw"))).alias("unspsc_code")
+        "raw_row_id", F.explode(code_fragments(F.col("classification_codes_raw"))).alias("unspsc_code")
     )
 
 

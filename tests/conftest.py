@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["po_raw", "po_export_files", "po_column_map"]
+TABLES = ["po_raw", "po_export_files", "po_column_map", "po_small_orders"]
 
 
 def data_root(scale: str = "sf0.01") -> str:

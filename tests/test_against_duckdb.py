@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from spendlake import jobs
+from spendlake.plans import analysis_sql as A
 from spendlake.plans import duckdb_sql as Q
 
 from compare import rows_equal
@@ -38,6 +39,13 @@ CASES = {
     "spend_by_unspsc_segment": Q.SPEND_BY_UNSPSC_SEGMENT,
     "supplier_spend_by_fiscal_year": Q.SUPPLIER_SPEND_BY_FISCAL_YEAR,
     "department_quality_summary": Q.DEPARTMENT_QUALITY_SUMMARY,
+    "off_agreement_spend": A.OFF_AGREEMENT_SPEND,
+    "peak_open_orders": A.PEAK_OPEN_ORDERS,
+    "split_spend_over_codes": A.SPLIT_SPEND_OVER_CODES,
+    "spend_completeness_by_month": A.SPEND_COMPLETENESS_BY_MONTH,
+    "track_voted_names_by_month": A.TRACK_VOTED_NAMES_BY_MONTH,
+    "discover_column_inclusions": A.DISCOVER_COLUMN_INCLUSIONS,
+    "stage_small_orders": A.STAGE_SMALL_ORDERS,
 }
 
 
@@ -55,3 +63,12 @@ def test_quarantine_matches_duckdb(spark, root, duck):
     got = jobs.quarantine_rejected_rows(spark, root).collect()
     ok, msg = rows_equal(got, expected, ["id", "raw_row_id", "reason"])
     assert ok, msg
+
+
+def test_spend_cube_matches_duckdb(spark, root, duck):
+    """Spend and lines exactly; orders within 5%, and exactly up to 100."""
+    expected = {r[:3]: r[3:] for r in duck.execute(A.SPEND_CUBE).fetchall()}
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.spend_cube(spark, root).collect()}
+    assert {k: v[:2] for k, v in found.items()} == {k: v[:2] for k, v in expected.items()}
+    for cell, (_, _, orders) in expected.items():
+        assert abs(found[cell][2] - orders) <= (0.05 * orders if orders > 100 else 0)
