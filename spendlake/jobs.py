@@ -42,7 +42,7 @@ from spendlake.plans.staging import REPAIRED, ROW_DIGEST, repair_inputs, with_re
 from spendlake.plans.versions import compare_versions
 from spendlake.schema import EXPORT_COLUMNS, TRIMMED_TEXT_COLUMNS
 from spendlake.sources import exports as X
-from spendlake.sources.scratch import spill
+from spendlake.sources.scratch import replace_table, spill
 from spendlake.sources.tables import (
     COLUMN_MAP_TABLE,
     EXPORT_FILES_TABLE,
@@ -66,6 +66,11 @@ def _model(spark: SparkSession, root: str, materialize: bool = True) -> SpendMod
     return SpendModel(read_raw(spark, root), materialize=materialize)
 
 
+def _store(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a table of its own under the shared folder, in place of an earlier run's, and return it."""
+    return replace_table(df, os.path.join(W.shared_folder(spark, "spendlake-tables"), name))
+
+
 # -- per-column cleaning over every raw row ----------------------------------
 
 
@@ -141,15 +146,16 @@ def stage_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected rows with every failure message, numbered by raw row id."""
-    return _model(spark, root, materialize=False).rejected
+    """Rejected rows with every failure message, numbered by raw row id; written as a table."""
+    return _store(spark, "rejected_rows", _model(spark, root, materialize=False).rejected)
 
 
 # -- flags ---------------------------------------------------------------------
 
 
 def enrich_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).enriched
+    """The eight quality flags of every accepted line; written as a table."""
+    return _store(spark, "purchase_orders_enriched", _model(spark, root).enriched)
 
 
 def flag_credits_and_zero_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +211,8 @@ def price_outlier_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def supplier_canonical(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root, materialize=False).supplier_canonical
+    """One name per supplier code, chosen by majority; written as a table."""
+    return _store(spark, "supplier_canonical", _model(spark, root, materialize=False).supplier_canonical)
 
 
 def unspsc_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -233,11 +240,16 @@ def dim_unspsc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).fact
+    """The purchase-line fact; written as a table, with its orphan counts as fact_orphans beside it."""
+    m = _model(spark, root)
+    fact = _store(spark, "fact_purchase_orders", m.fact)
+    for r in _store(spark, "fact_orphans", Qy.fact_orphan_report(fact, m)).filter("orphan_rows > 0").collect():
+        _LOG.warning("%s has %d rows without a dimension row", r["relation"], r["orphan_rows"])
+    return fact
 
 
 def bridge_po_classification(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).bridge
+    return _model(spark, root, materialize=False).bridge
 
 
 # -- spend views -------------------------------------------------------------------
@@ -424,16 +436,16 @@ def approx_price_outlier_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return Qy.foreign_key_report(m.tables(), m.raw)
+    return Qy.foreign_key_report(m.written_tables(), m.raw)
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
-    return Qy.unique_key_report(m.tables(), m.raw)
+    return Qy.unique_key_report(m.written_tables(), m.raw)
 
 
 def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
-    return Qy.required_column_report(_model(spark, root).tables())
+    return Qy.required_column_report(_model(spark, root).written_tables())
 
 
 def check_functional_dependency(spark: SparkSession, root: str) -> DataFrame:
@@ -448,7 +460,7 @@ def reconcile_stage_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return Qy.quality_report(_model(spark, root))
+    return Qy.quality_report(SpendModel(read_raw(spark, root), materialize=True, extra=Qy.audit_columns()))
 
 
 def check_creation_date_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -501,11 +513,13 @@ def rebuild_from_exports(spark: SparkSession, files: DataFrame, column_map: Data
     file is accepted, the earlier tables stay and the result is empty.
     """
     folder = os.path.join(warehouse, "loads", W.new_run_id())
-    raw, refused = load_export_files(spark, files, column_map, os.path.join(folder, "purchase_orders"))
-    W.write_table(refused, os.path.join(folder, "refused_files"))
-    row = spark.createDataFrame([("raw", "purchase_orders", raw.count())], "layer string, table_name string, row_count bigint")
-    if raw.isEmpty():
-        return row.limit(0)
+    counts = "layer string, table_name string, row_count bigint"
+    loaded, refused = X.parse_exports(files, column_map)
+    refused = W.write_table(refused, os.path.join(folder, "refused_files"))
+    if files.join(refused, "file_name", "left_anti").isEmpty():
+        return spark.createDataFrame([], counts)
+    raw = W.write_table(loaded, os.path.join(folder, "purchase_orders"))
+    row = spark.createDataFrame([("raw", "purchase_orders", raw.count())], counts)
     W.withdraw(spark, warehouse)
     return row.unionByName(W.refresh_warehouse(spark, raw, warehouse))
 
@@ -599,7 +613,7 @@ def register_sql_views(spark: SparkSession, root: str) -> DataFrame:
 
 def export_marts(spark: SparkSession, root: str) -> DataFrame:
     """Write the star schema as Parquet and CSV files; paths and row counts."""
-    tables = _model(spark, root).tables()
+    tables = _model(spark, root).written_tables()
     folder = os.path.join(W.shared_folder(spark, "spendlake-export"), W.new_run_id())
     parquet = W.export_tables(tables, os.path.join(folder, "parquet"), "parquet").withColumn("format", F.lit("parquet"))
     csv = W.export_tables(tables, os.path.join(folder, "csv"), "csv").withColumn("format", F.lit("csv"))

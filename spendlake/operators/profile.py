@@ -33,10 +33,6 @@ def _stack(df: DataFrame, cols: list[str], name: str = "column_name", value: str
     return df.unpivot([], cols, name, value) if cols else df.select(F.lit(None).alias(name), F.lit(None).alias(value)).limit(0)
 
 
-def _wide_to_rows(row, cols: list[str], fields: list[str]) -> list[tuple]:
-    return [tuple([c] + [row[f"{c}__{f}"] for f in fields]) for c in cols]
-
-
 def _numbers_to_rows(wide: DataFrame, cols: list[str], fields: list[str]) -> DataFrame:
     """Turn one wide row of ``<col>__<field>`` aggregates into one row per column."""
     return wide.select(

@@ -268,8 +268,6 @@ fact AS (
 
 QUARANTINE_REJECTED_ROWS = WAREHOUSE_CTES + "SELECT id, raw_row_id, reason FROM rejected"
 
-STAGED_ROW_COUNT = WAREHOUSE_CTES + "SELECT count(*) AS n FROM staged"
-
 ENRICH_PURCHASE_ORDERS = (
     WAREHOUSE_CTES
     + """SELECT raw_row_id, is_credit, is_zero_price, is_price_outlier, price_consistency_flag,

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.cleaning import fiscal_quarter, fiscal_year_label
 from spendlake.operators.grouping import majority_vote
+from spendlake.operators.lookups import with_lookup
+from spendlake.plans.transform import po_classification
 from spendlake.schema import CALENDAR_END, CALENDAR_START, FACT_COLUMNS, FISCAL_START_MONTH
 
 
@@ -119,9 +121,10 @@ def fact_purchase_orders(
     """One row per flagged accepted line with a department.
 
     ``flagged`` is the staged table carrying its quality flags, so no join
-    back to the flags is needed.  The department lookup is an inner join
-    (lines without a department drop out and are counted as fact loss);
-    the purchase-date key is a range test against the fixed calendar.
+    back to the flags is needed.  ``departments`` is a written table: it is
+    sent to every task while it is small, so lines stay where they are.
+    Lines without a department drop out and are counted as fact loss; the
+    purchase-date key is a range test against the fixed calendar.
     """
     lines = flagged.filter(F.col("department_name").isNotNull()).withColumns(
         {
@@ -130,7 +133,7 @@ def fact_purchase_orders(
             "purchase_date_key": purchase_date_key(calendar_start, calendar_end),
         }
     )
-    return lines.join(departments, "department_name").select(*FACT_COLUMNS)
+    return with_lookup(lines, departments, "department_name").select(*FACT_COLUMNS)
 
 
 def spend_lines(staged: DataFrame, *more: str) -> DataFrame:
@@ -157,6 +160,6 @@ def spend_lines(staged: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def bridge_po_classification(pairs: DataFrame, fact: DataFrame) -> DataFrame:
-    """Line-to-code pairs whose line reached the fact."""
-    return pairs.join(fact.select("raw_row_id"), "raw_row_id", "left_semi")
+def bridge_po_classification(staged: DataFrame) -> DataFrame:
+    """Line-to-code pairs of the lines that reach the fact, which are those with a department."""
+    return po_classification(staged.filter(F.col("department_name").isNotNull()))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from spendlake.operators.quantiles import exact_percentile
 from spendlake.plans import marts, staging, transform, views
@@ -30,8 +30,16 @@ OUTLIER_PERCENTILE = 0.999
 class SpendModel:
     """Lazily built layers of the warehouse over one raw table."""
 
-    def __init__(self, raw: DataFrame, outlier_percentile: float = OUTLIER_PERCENTILE, materialize: bool = False):
+    def __init__(
+        self,
+        raw: DataFrame,
+        outlier_percentile: float = OUTLIER_PERCENTILE,
+        materialize: bool = False,
+        extra: dict[str, Column] | None = None,
+    ):
+        """``extra`` are further columns of ``parsed``, computed from the raw row."""
         self.raw = raw
+        self.extra = extra
         self.spark: SparkSession = raw.sparkSession
         self.outlier_percentile = outlier_percentile
         self.materialize = materialize
@@ -39,7 +47,7 @@ class SpendModel:
     # staging -------------------------------------------------------------
     @cached_property
     def parsed(self) -> DataFrame:
-        parsed = staging.parse_export(self.raw, keep_digest=True)
+        parsed = staging.parse_export(self.raw, keep_digest=True, extra=self.extra)
         return spill(parsed, "spendlake-parsed") if self.materialize else parsed
 
     @cached_property
@@ -108,7 +116,7 @@ class SpendModel:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return marts.fact_purchase_orders(self.flagged, self.dim_department)
+        return marts.fact_purchase_orders(self.flagged, spill(self.dim_department, "spendlake-departments"))
 
     @cached_property
     def spend_lines(self) -> DataFrame:
@@ -117,7 +125,7 @@ class SpendModel:
 
     @cached_property
     def bridge(self) -> DataFrame:
-        return marts.bridge_po_classification(self.po_classification, self.fact)
+        return marts.bridge_po_classification(self.staged)
 
     # views ---------------------------------------------------------------
     def spend_by_department_quarter(self) -> DataFrame:
@@ -150,6 +158,10 @@ class SpendModel:
     def department_quality_summary(self) -> DataFrame:
         return views.department_quality_summary(self.fact, self.dim_department)
 
+    def written_tables(self) -> dict[str, DataFrame]:
+        """Every warehouse table by name, written once, for jobs that read tables several times."""
+        return {name: spill(df, f"spendlake-{name}") for name, df in self.tables().items()}
+
     def tables(self) -> dict[str, DataFrame]:
         """Every warehouse table by name."""
         return {

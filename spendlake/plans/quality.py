@@ -7,7 +7,7 @@ raise ``CheckFailed`` so that a refresh stops before publishing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions import cleaning as C
@@ -15,28 +15,48 @@ from spendlake.functions.cleaning import fiscal_year_label
 from spendlake.operators import checks as K
 from spendlake.plans.model import SpendModel
 from spendlake.plans.staging import CHECK_FAILED, HARD_CHECKS, REJECTED_FLAG, REPAIRED, repair_inputs
-from spendlake.plans.staging import parse_export
 from spendlake.plans.transform import ENRICHED_COLUMNS, code_hierarchy
 from spendlake.schema import COVERAGE_END, COVERAGE_START, FLAG_COLUMNS
 
 
+# Child table and key, parent table and key.
+RELATIONS: list[tuple[str, str, str, str]] = [
+    ("rejected_rows", "raw_row_id", "po_raw", "raw_row_id"),
+    ("purchase_orders_enriched", "raw_row_id", "purchase_orders", "raw_row_id"),
+    ("po_classification", "raw_row_id", "purchase_orders", "raw_row_id"),
+    ("fact_purchase_orders", "raw_row_id", "purchase_orders", "raw_row_id"),
+    ("fact_purchase_orders", "supplier_code", "dim_supplier", "supplier_code"),
+    ("fact_purchase_orders", "department_key", "dim_department", "department_key"),
+    ("fact_purchase_orders", "unspsc_code", "dim_unspsc", "unspsc_code"),
+    ("fact_purchase_orders", "creation_date_key", "dim_date", "date_key"),
+    ("fact_purchase_orders", "purchase_date_key", "dim_date", "date_key"),
+    ("bridge_po_classification", "raw_row_id", "fact_purchase_orders", "raw_row_id"),
+    ("bridge_po_classification", "unspsc_code", "dim_unspsc", "unspsc_code"),
+]
+
+
 def foreign_key_report(t: dict[str, DataFrame], raw: DataFrame) -> DataFrame:
-    """Orphan counts for every parent-child relation of the warehouse."""
-    staged, fact, bridge = t["purchase_orders"], t["fact_purchase_orders"], t["bridge_po_classification"]
-    rel = [
-        (t["rejected_rows"], ["raw_row_id"], raw, ["raw_row_id"], "rejected_rows.raw_row_id"),
-        (t["purchase_orders_enriched"], ["raw_row_id"], staged, ["raw_row_id"], "purchase_orders_enriched.raw_row_id"),
-        (t["po_classification"], ["raw_row_id"], staged, ["raw_row_id"], "po_classification.raw_row_id"),
-        (fact, ["raw_row_id"], staged, ["raw_row_id"], "fact_purchase_orders.raw_row_id"),
-        (fact, ["supplier_code"], t["dim_supplier"], ["supplier_code"], "fact_purchase_orders.supplier_code"),
-        (fact, ["department_key"], t["dim_department"], ["department_key"], "fact_purchase_orders.department_key"),
-        (fact, ["unspsc_code"], t["dim_unspsc"], ["unspsc_code"], "fact_purchase_orders.unspsc_code"),
-        (fact, ["creation_date_key"], t["dim_date"], ["date_key"], "fact_purchase_orders.creation_date_key"),
-        (fact, ["purchase_date_key"], t["dim_date"], ["date_key"], "fact_purchase_orders.purchase_date_key"),
-        (bridge, ["raw_row_id"], fact, ["raw_row_id"], "bridge_po_classification.raw_row_id"),
-        (bridge, ["unspsc_code"], t["dim_unspsc"], ["unspsc_code"], "bridge_po_classification.unspsc_code"),
-    ]
-    return K.union_all([K.orphan_rows(c, ck, p, pk, name) for c, ck, p, pk, name in rel])
+    """Orphan counts for every parent-child relation among the tables in ``t`` and the raw table."""
+    t = dict(t, po_raw=raw)
+    present = [r for r in RELATIONS if r[0] in t and r[2] in t]
+    return K.union_all([K.orphan_rows(t[c], [ck], t[p], [pk], f"{c}.{ck}") for c, ck, p, pk in present])
+
+
+def fact_orphan_report(fact: DataFrame, m: SpendModel) -> DataFrame:
+    """Orphan counts for the keys of the written ``fact``.
+
+    The dimensions' keys are enough for that: suppliers with a name, and all
+    codes on the lines.
+    """
+    keys = {
+        "fact_purchase_orders": fact,
+        "dim_supplier": m.staged.dropna(subset=["supplier_code", "supplier_name"]).select("supplier_code").distinct(),
+        "dim_department": m.dim_department,
+        "dim_unspsc": m.staged.select(F.col("normalized_unspsc").alias("unspsc_code")).dropna().distinct(),
+        "dim_date": m.dim_date,
+    }
+    found = [r for r in RELATIONS if r[0] == "fact_purchase_orders" and r[2] in keys]
+    return K.union_all([K.orphan_rows(fact, [ck], keys[p], [pk], f"{c}.{ck}") for c, ck, p, pk in found])
 
 
 UNIQUE_KEYS: list[tuple[str, list[str]]] = [
@@ -64,17 +84,20 @@ _CODE_REQUIRED = ["unspsc_code", "code_length", "is_full_code", "title_source"]
 
 
 def required_columns(t: dict[str, DataFrame]) -> list[tuple[str, list[str]]]:
-    return [
+    """The columns that each table in ``t`` must fill."""
+    calendar = t["dim_date"].columns if "dim_date" in t else []
+    required = [
         ("purchase_orders", ["raw_row_id", "creation_date", "calcard"]),
         ("purchase_orders_enriched", list(ENRICHED_COLUMNS)),
         ("fact_purchase_orders", ["raw_row_id", "department_key", "creation_date_key", *FLAG_COLUMNS]),
         ("supplier_canonical", ["supplier_code", "supplier_name"]),
         ("unspsc_codes", _CODE_REQUIRED),
-        ("dim_date", list(t["dim_date"].columns)),
+        ("dim_date", list(calendar)),
         ("dim_department", ["department_key", "department_name"]),
         ("dim_supplier", ["supplier_code", "supplier_name"]),
         ("dim_unspsc", _CODE_REQUIRED),
     ]
+    return [(name, columns) for name, columns in required if name in t]
 
 
 def required_column_report(t: dict[str, DataFrame]) -> DataFrame:
@@ -102,9 +125,11 @@ def reconcile_counts(m: SpendModel) -> DataFrame:
         F.count_if(~F.col(REJECTED_FLAG)).alias("accepted_rows"),
         F.count_if(F.col(REJECTED_FLAG)).alias("rejected_rows"),
     )
-    enriched = m.enriched.agg(F.count(F.lit(1)).alias("enriched_rows"))
-    fact = m.fact.agg(F.count(F.lit(1)).alias("fact_rows"))
-    row = routed.crossJoin(enriched).crossJoin(fact)
+    # The fact holds the enriched lines that have a department.
+    enriched = m.flagged.agg(
+        F.count(F.lit(1)).alias("enriched_rows"), F.count("department_name").alias("fact_rows")
+    )
+    row = routed.crossJoin(enriched)
     balanced = (F.col("raw_rows") == F.col("accepted_rows") + F.col("rejected_rows")) & (
         F.col("enriched_rows") == F.col("accepted_rows")
     )
@@ -125,15 +150,22 @@ def assert_balanced(counts: DataFrame) -> dict:
 REPAIRED_TEXT = ["supplier_name", "item_name", "item_description", "commodity_title"]
 
 
-def quality_report(m: SpendModel) -> DataFrame:
-    """Outcome of every cleaning and quality rule as (rule, row_count)."""
-    raw = m.raw
+def audit_columns() -> dict[str, Column]:
+    """What the report needs of each raw row beside its parsed values."""
     extra = {"remove_amerisource": F.col("remove_amerisource")}
     for c, x in repair_inputs().items():
         fixed = F.col(REPAIRED + c)
         extra[f"_changed_{c}"] = fixed != x
         extra[f"_marked_{c}"] = C.has_mojibake_marker(fixed)
-    audit = parse_export(raw, keep_digest=False, extra=extra)
+    return extra
+
+
+def quality_report(m: SpendModel) -> DataFrame:
+    """Outcome of every cleaning and quality rule as (rule, row_count).
+
+    ``m`` parses its rows with ``audit_columns``, so that raw text is read once.
+    """
+    audit = m.parsed
     accepted = ~F.col(REJECTED_FLAG)
     changed = sum((F.count_if(accepted & F.col(f"_changed_{c}")) for c in REPAIRED_TEXT), F.lit(0))
     marked = sum((F.count_if(accepted & F.col(f"_marked_{c}")) for c in REPAIRED_TEXT), F.lit(0))

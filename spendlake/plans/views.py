@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from spendlake.schema import SPEND_TYPE
 
 UNCLASSIFIED = "(unclassified)"
+# A year's suppliers are ranked in so many parts first.
+SHARES = 64
 
 
 def _spend() -> Column:
@@ -192,17 +194,20 @@ def supplier_concentration(yearly: DataFrame, top: int = 10) -> DataFrame:
     cancel their spend in a year are left out of that year.
     """
     spend = yearly.filter(F.col("total_spend") > 0)
-    largest = Window.partitionBy("fiscal_year").orderBy(F.col("total_spend").desc(), "supplier_code")
     amount = F.col("total_spend").cast("double")
+    totals = spend.groupBy("fiscal_year").agg(
+        F.count(F.lit(1)).alias("supplier_count"),
+        F.sum("total_spend").cast(SPEND_TYPE).alias("supplier_spend"),
+        F.sum(amount * amount).alias("_squares"),
+    )
+    # Each share of a year's suppliers sends on its largest ones only.
+    largest = spend.select("fiscal_year", "supplier_code", "total_spend", F.pmod(F.xxhash64("supplier_code"), F.lit(SHARES)).alias("_share"))
+    for keys in (["fiscal_year", "_share"], ["fiscal_year"]):
+        order = Window.partitionBy(*keys).orderBy(F.col("total_spend").desc(), "supplier_code")
+        largest = largest.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= top).drop("_rank")
+    tops = largest.groupBy("fiscal_year").agg(F.sum("total_spend").cast("double").alias("_top"))
     return (
-        spend.withColumn("_rank", F.row_number().over(largest))
-        .groupBy("fiscal_year")
-        .agg(
-            F.count(F.lit(1)).alias("supplier_count"),
-            F.sum("total_spend").cast(SPEND_TYPE).alias("supplier_spend"),
-            F.sum(F.when(F.col("_rank") <= top, F.col("total_spend"))).cast("double").alias("_top"),
-            F.sum(amount * amount).alias("_squares"),
-        )
+        totals.join(tops, "fiscal_year")
         .select(
             "fiscal_year",
             "supplier_count",

@@ -9,6 +9,7 @@ so a failed or partial run never replaces the tables they see.
 
 from __future__ import annotations
 
+import logging
 import os
 from datetime import datetime, timezone
 
@@ -23,8 +24,13 @@ from spendlake.plans.transform import ENRICHED_COLUMNS
 from spendlake.schema import STAGING_COLUMNS
 from spendlake.sources.scratch import ensure_checkpoint_dir, new_run_id, shared_folder, write_table
 
+_LOG = logging.getLogger(__name__)
+
 STAGES = ["staging", "transform", "all"]
 
+# Orphan counts of each run, beside its tables.
+ORPHANS = "orphan_report"
+
 LAYERS: list[tuple[str, str]] = [
     ("staging", "purchase_orders"),
     ("staging", "rejected_rows"),
@@ -73,7 +79,8 @@ def refresh_warehouse(
     Returns (layer, table_name, row_count) for every table written.  Raises
     ``CheckFailed`` without publishing when raw rows do not reconcile with
     accepted plus rejected rows, or (``strict``) when keys repeat, required
-    columns are null or child keys have no parent.
+    columns are null or child keys have no parent.  ``orphan_report`` lists
+    the orphans that a published run may have.
     """
     tables = _tables_for(stage)
     run_id = new_run_id()
@@ -106,20 +113,21 @@ def refresh_warehouse(
         _, threshold = exact_percentile(staged.select("total_price"), "total_price", outlier_percentile)
         flagged = work("flagged", transform.with_quality_flags(keyed, threshold))
         put("transform", "purchase_orders_enriched", flagged.select(*ENRICHED_COLUMNS))
-        pairs = put("transform", "po_classification", transform.po_classification(staged))
+        put("transform", "po_classification", transform.po_classification(staged))
     if "fact_purchase_orders" in names:
         put("marts", "dim_date", marts.dim_date(spark))
         departments = put("marts", "dim_department", marts.dim_department(staged))
         put("marts", "dim_supplier", marts.dim_supplier(staged, canonical))
         put("marts", "dim_unspsc", marts.dim_unspsc(staged, codes))
-        fact = put("marts", "fact_purchase_orders", marts.fact_purchase_orders(flagged, departments))
-        put("marts", "bridge_po_classification", marts.bridge_po_classification(pairs, fact))
+        put("marts", "fact_purchase_orders", marts.fact_purchase_orders(flagged, departments))
+        put("marts", "bridge_po_classification", marts.bridge_po_classification(staged))
     report = spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
     accepted, rejected, raw_rows = staged.count(), written["rejected_rows"].count(), raw.count()
     if raw_rows != accepted + rejected:
         raise CheckFailed(f"raw rows {raw_rows} differ from accepted {accepted} plus rejected {rejected}")
-    violations = check_written(written, raw)
+    orphans = write_table(quality.foreign_key_report(written, raw), os.path.join(run_dir, ORPHANS))
+    violations = check_written(written, raw, orphans)
     if violations and strict:
         raise CheckFailed("warehouse checks failed: " + "; ".join(violations))
     publish(spark, warehouse, run_id, stage)
@@ -127,30 +135,32 @@ def refresh_warehouse(
     return report
 
 
-def check_written(t: dict[str, DataFrame], raw: DataFrame) -> list[str]:
-    """Key, null and orphan violations among the written tables, as messages."""
+UNNAMED_SUPPLIERS = "fact_purchase_orders.supplier_code"
+
+
+def check_written(t: dict[str, DataFrame], raw: DataFrame, orphans: DataFrame) -> list[str]:
+    """Key, null and orphan violations among the written tables, as messages.
+
+    ``orphans`` is their foreign-key report.  Fact lines whose supplier code
+    has no name on any line are in it, but are no violation: a missing name
+    never stops a refresh.
+    """
     problems: list[str] = []
-    have = set(t)
-    unique = [(n, k) for n, k in quality.UNIQUE_KEYS if n in have or n == "po_raw"]
-    if unique:
-        frames = [quality.K.repeated_keys(dict(t, po_raw=raw)[n], k, n) for n, k in unique]
-        for r in quality.K.union_all(frames).filter("repeated_keys > 0").collect():
-            problems.append(f"{r['table_name']}({r['key_columns']}) has {r['repeated_keys']} repeated keys")
-    if "dim_date" in have:
-        required = [(n, c) for n, c in quality.required_columns(t) if n in have]
-        frames = [quality.K.null_rows(t[n], c, n) for n, c in required]
-        for r in quality.K.union_all(frames).filter("null_rows > 0").collect():
-            problems.append(f"{r['table_name']}.{r['column_name']} has {r['null_rows']} nulls")
-        # A supplier code without any name has no dimension row; a missing name never stops a refresh.
-        unnamed = "fact_purchase_orders.supplier_code"
-        for r in quality.foreign_key_report(t, raw).filter("orphan_rows > 0").collect():
-            if r["relation"] != unnamed:
-                problems.append(f"{r['relation']} has {r['orphan_rows']} orphan rows")
+    keyed = dict(t, po_raw=raw)
+    frames = [quality.K.repeated_keys(keyed[n], k, n) for n, k in quality.UNIQUE_KEYS if n in keyed]
+    for r in quality.K.union_all(frames).filter("repeated_keys > 0").collect():
+        problems.append(f"{r['table_name']}({r['key_columns']}) has {r['repeated_keys']} repeated keys")
+    for r in quality.required_column_report(t).filter("null_rows > 0").collect():
+        problems.append(f"{r['table_name']}.{r['column_name']} has {r['null_rows']} nulls")
+    for r in orphans.filter("orphan_rows > 0").collect():
+        if r["relation"] != UNNAMED_SUPPLIERS:
+            problems.append(f"{r['relation']} has {r['orphan_rows']} orphan rows")
+            continue
         named = t["purchase_orders"].filter("supplier_name is not null").select("supplier_code").distinct()
         lost = named.join(t["dim_supplier"], "supplier_code", "left_anti")
-        orphans = t["fact_purchase_orders"].join(lost, "supplier_code", "left_semi").count()
-        if orphans:
-            problems.append(f"{unnamed} has {orphans} orphan rows whose supplier has a name")
+        if not lost.isEmpty():
+            problems.append(f"{UNNAMED_SUPPLIERS} has orphan rows whose supplier has a name")
+        _LOG.warning("%d fact lines have a supplier code without any name", r["orphan_rows"])
     return problems
 
 
@@ -189,6 +199,11 @@ def parsed_rows(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.read.parquet(os.path.join(warehouse, "runs", run["run_id"], "_work", "parsed"))
 
 
+def orphan_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows of the published run whose keys have no parent, per relation."""
+    return spark.read.parquet(os.path.join(warehouse, "runs", published_run(spark, warehouse)["run_id"], ORPHANS))
+
+
 def published_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The tables of the published run, by name."""
     run = published_run(spark, warehouse)

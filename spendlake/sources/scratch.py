@@ -42,7 +42,7 @@ def shared_folder(spark: SparkSession, name: str) -> str:
 
 
 def new_run_id() -> str:
-    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -54,3 +54,21 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def spill(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder ``name/<run id>`` of the scratch space and read it back."""
     return write_table(df, os.path.join(shared_folder(df.sparkSession, name), new_run_id()))
+
+
+def replace_table(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the current version of the table in ``folder`` and read it back.
+
+    Versions lie side by side, so whoever still reads the one before isn't
+    disturbed.
+    """
+    run = new_run_id()
+    written = write_table(df, os.path.join(folder, "versions", run))
+    df.sparkSession.createDataFrame([(run,)], "version string").write.mode("append").parquet(os.path.join(folder, "current"))
+    return written
+
+
+def current_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The version that ``replace_table`` wrote last."""
+    latest = spark.read.parquet(os.path.join(folder, "current")).selectExpr("max(version)").first()[0]
+    return spark.read.parquet(os.path.join(folder, "versions", latest))

@@ -7,16 +7,18 @@ they use, and the physical plans keep Python out of the hot path.
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from spendlake import jobs
-from spendlake.operators.checks import CheckFailed
 from spendlake.plans import classify as CL
+from spendlake.plans import warehouse as W
 from spendlake.plans.model import SpendModel
 from spendlake.schema import FLAG_COLUMNS
+from spendlake.sources.scratch import current_table, shared_folder
 from spendlake.sources.tables import read_raw
 
 from test_operators import union_find_groups
@@ -140,21 +142,41 @@ def test_flag_free_views_skip_flag_work(spark, root, name):
     assert "PushedFilters" in plan
 
 
-def test_row_windows_are_partitioned(spark, root):
-    plan = _plan(jobs.enrich_purchase_orders(spark, root))
-    assert "SinglePartition" not in plan
+def test_row_windows_are_partitioned(model):
+    assert "SinglePartition" not in _plan(model.enriched)
+
+
+def test_fact_moves_no_line_for_its_department(spark, model):
+    """Lines move once, to find exact copies; the bridge moves none and needs no flag."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact, bridge = _plan(model.fact), _plan(model.bridge)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not [line for line in fact.splitlines() if "hashpartitioning(department" in line]
+    assert "Exchange" not in bridge
 
 
 def test_refresh_reports_what_it_wrote(spark, root, model):
-    if _unnamed_supplier_lines(model):
-        # Orphaned supplier codes must stop the refresh before it publishes.
-        with pytest.raises(CheckFailed):
-            jobs.refresh_warehouse(spark, root)
-        return
+    """Lines of a supplier without any name are reported as orphans and don't stop a refresh."""
     report = {r["table_name"]: r["row_count"] for r in jobs.refresh_warehouse(spark, root).collect()}
     tables = model.tables()
     for name, n in report.items():
         assert n == tables[name].count(), name
+    orphans = {r.relation: r.orphan_rows for r in W.orphan_report(spark, jobs._warehouse(spark)).collect()}
+    assert orphans.pop("fact_purchase_orders.supplier_code") == _unnamed_supplier_lines(model)
+    assert not any(orphans.values())
+
+
+def test_tables_replace_those_of_earlier_runs(spark, root):
+    folder = os.path.join(shared_folder(spark, "spendlake-tables"), "supplier_canonical")
+    first, second = jobs.supplier_canonical(spark, root), jobs.supplier_canonical(spark, root)
+    assert current_table(spark, folder).inputFiles() == second.inputFiles()
+    assert first.exceptAll(second).isEmpty()  # whoever reads the earlier version still can
+    jobs.fact_purchase_orders(spark, root)
+    orphans = current_table(spark, os.path.join(shared_folder(spark, "spendlake-tables"), "fact_orphans"))
+    assert orphans.count() == 5
 
 
 def test_register_views_serve_sql(spark, root):
