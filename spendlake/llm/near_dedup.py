@@ -2,13 +2,11 @@
 
 Texts with the same bag of shingles are one class from the start and go on
 as a single representative.  Signatures are cut into bands; documents that
-agree on a band form a bucket.  A bucket is compared signature by signature
-inside tasks, in blocks of bounded size, and gives only its strongest links:
-a maximum spanning forest, which connects whatever any threshold connects,
-and each document's closest others.  Each link is then verified by the exact
-multiset overlap of the two texts, and linked documents form a class.  As a
-failed link may hide a true one further down, buckets that still hold several
-classes are searched again for more links between them, in the end for all.
+agree on a band form a bucket.  The documents of a bucket are compared inside
+one task by the overlap of their bags, and only the links that join two
+classes leave it, so a bucket gives fewer rows than it has members.  Buckets
+whose documents have become one class are not searched again; large ones are
+compared in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -16,12 +14,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.llm.bag_minhash import HASH_BITS, shingles, signatures
+from spendlake.llm.bag_minhash import shingles, signatures
 from spendlake.llm.batches import in_small_batches
 from spendlake.llm.words import mix, slices
 from spendlake.operators.components import connected_components
@@ -31,13 +28,24 @@ from spendlake.sources.tables import read_table
 SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 20, 5
 REGISTERS = BANDS * BAND_REGISTERS
-# Registers that must agree before a pair is worth verifying: 3.75 standard errors below the threshold.
-LEAST_AGREEING = 65
-BLOCK = 1024
-# Of how many closest others the links are verified, pass by pass; the last pass takes all.
-CLOSEST = (3, 48, None)
-# Links that a task gathers before it hands them on.
-MOST_LINKS = 1 << 20
+# Bags that one task compares with each other, in bytes.
+BLOCK_BYTES = 32 << 20
+# Bands searched, and whether the blocks of a large bucket meet, pass by pass.  The first joins
+# what is plainly alike, so that the last has few buckets with several classes to search whole.
+PASSES = ((3, False), (BANDS, True))
+
+
+def _bags(rows: np.ndarray, elements: np.ndarray, counts: np.ndarray, n: int) -> pa.Array:
+    """Each text's bag as a set of 32-bit hashes, one for every copy of an element.
+
+    The overlap of two such sets is that of the bags, but for about one
+    chance hit in 2**32 pairs of elements.
+    """
+    copies = np.repeat(np.arange(len(elements)), counts)
+    number = np.arange(len(copies)) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes = (mix(elements[copies] * np.uint64(1 << 20) + number.astype(np.uint64)) >> np.uint64(32)).astype("<u4")
+    ends = 4 * np.concatenate([[0], np.cumsum(np.bincount(rows, counts, n))]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(hashes.tobytes())])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,126 +68,98 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], n, 0)
             for k in range(BAND_REGISTERS):
                 keys = mix(keys * np.uint64(31) + bits[:, k::BAND_REGISTERS])
-            short = (bits >> np.uint64(48)).astype("<u2")
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id").slice(first, n),
                     "digest": digests[0].view(np.int64),
                     "digest2": digests[1].view(np.int64),
-                    "signature": pa.array([s.tobytes() for s in short], pa.binary()),
+                    "bag": _bags(rows, elements, counts, n),
                     "bands": pa.array([k if f else None for k, f in zip(keys.view(np.int64), filled)], pa.list_(pa.int64())),
                 }
             )
 
 
-def strongest_links(registers: np.ndarray, classes: np.ndarray, closest: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of different classes: a maximum spanning forest over agreeing registers, and each row's closest others.
+def linked_classes(bags: list[np.ndarray], classes: np.ndarray, similarity: float) -> tuple[list[int], list[int]]:
+    """Pairs of near duplicates that join the classes of a bucket, at most one per class that is joined.
 
-    ``closest`` is how many others each row gets, None all that agree enough.
+    ``bags`` are sets of hashes.  A class is grown member by member: each is
+    compared with all texts outside at once, and the classes it finds there
+    are taken in whole.  So texts that belong together are compared a few
+    times only, and no two texts of one class are.
     """
-    n = len(registers)
-    best, parent, outside = np.full(n, -1), np.zeros(n, np.int64), np.ones(n, bool)
-    links, at = [], 0
-    for _ in range(n):
-        outside[at] = False
-        agree = (registers == registers[at]).sum(1)
-        agree[classes == classes[at]] = 0
-        if closest is None:
-            near = np.flatnonzero(outside & (agree >= LEAST_AGREEING))
-        else:
-            near = np.argpartition(-agree, closest)[:closest] if n > closest + 1 else np.arange(n)
-            near = near[agree[near] >= LEAST_AGREEING]
-        links.append(np.minimum(near, at) * n + np.maximum(near, at))
-        closer = outside & (agree > best)
-        best[closer], parent[closer] = agree[closer], at
-        following = int(np.where(outside, best, -2).argmax())
-        if outside[following] and best[following] >= LEAST_AGREEING:
-            one, two = sorted((following, int(parent[following])))
-            links.append(np.array([one * n + two]))
-        at = following
-    return np.divmod(np.unique(np.concatenate(links)), n)
-
-
-def _compare(closest: int | None):
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found, size = [], 0
-            for members in frame["members"]:
-                ids = np.array([m["doc_id"] for m in members])
-                classes = np.array([m["class_id"] for m in members])
-                registers = np.frombuffer(b"".join(m["signature"] for m in members), "<u2").reshape(len(ids), -1)
-                one, two = (ids[k] for k in strongest_links(registers, classes, closest))
-                found.append(pd.DataFrame({"a": np.minimum(one, two), "b": np.maximum(one, two)}))
-                size += len(one)
-                if size >= MOST_LINKS:
-                    yield pd.concat(found)
-                    found, size = [], 0
-            if found:
-                yield pd.concat(found)
+    sizes = np.array([len(b) for b in bags])
+    _, places = np.unique(np.concatenate(bags), return_inverse=True)
+    held = np.zeros(places.max(initial=0) + 1, bool)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    outside, flat, one, two = np.arange(len(bags)), places, [], []
+    while len(outside):
+        grown = classes[outside] == classes[outside[0]]
+        queue = outside[grown].tolist()
+        while queue:
+            if grown.any():
+                # Texts that were taken in are left out of the comparison.
+                flat, outside = flat[np.repeat(~grown, sizes[outside])], outside[~grown]
+                firsts = np.cumsum(sizes[outside]) - sizes[outside]
+            if not len(outside):
+                break
+            member = queue.pop()
+            own = places[starts[member] : starts[member + 1]]
+            held[own] = True
+            shared = np.add.reduceat(held[flat], firsts, dtype=np.int64)
+            held[own] = False
+            near = shared >= similarity * (sizes[member] + sizes[outside] - shared) - 1e-9
+            found, at = np.unique(classes[outside[near]], return_index=True)
+            one += [member] * len(found)
+            two += outside[near][at].tolist()
+            grown = np.isin(classes[outside], found)
+            queue += outside[grown].tolist()
+    return one, two
+
+
+def _compare(similarity: float):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = [], []
+            for members in batch.column("members"):
+                ids, classes, bags = (members.values.field(k) for k in ("doc_id", "class_id", "bag"))
+                bags = [np.frombuffer(bag.as_buffer(), "<u4") for bag in bags]
+                one, two = linked_classes(bags, np.asarray(classes), similarity)
+                a.append(ids.take(pa.array(one, pa.int64())))
+                b.append(ids.take(pa.array(two, pa.int64())))
+            if a:
+                yield pa.record_batch({"a": pa.concat_arrays(a), "b": pa.concat_arrays(b)})
 
     return compare
 
 
-def candidate_links(signed: DataFrame, closest: int | None) -> DataFrame:
-    """Distinct pairs (a, b) of documents of different classes that are worth verifying.
+def find_links(signed: DataFrame, similarity: float, bands: int, whole: bool) -> DataFrame:
+    """Pairs (a, b) of near duplicates from different classes, enough to join all classes that a bucket links.
 
-    ``signed`` has doc_id, class_id, signature and bands.
+    ``signed`` has doc_id, class_id, bag and bands, of which the first
+    ``bands`` are searched.  A bucket of several blocks is compared within
+    blocks only, unless it is searched ``whole``.
     """
-    keys = signed.select("doc_id", "class_id", F.explode("bands").alias("key"))
+    keys = signed.select("doc_id", "class_id", F.octet_length("bag").alias("bytes"), F.explode(F.slice("bands", 1, bands)).alias("key"))
     buckets = (
         keys.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("size"), F.min("class_id").alias("_least"), F.max("class_id").alias("_most"))
+        .agg(F.sum("bytes").alias("bytes"), F.min("class_id").alias("_least"), F.max("class_id").alias("_most"))
         .filter("_least != _most")
-        .select("key", "size")
-    )
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    # Of a bucket of several blocks, each two blocks meet in a task of their own.
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    members = (
-        spill(keys.drop("class_id").join(buckets, "key"), "near-buckets")
-        .select("doc_id", "key", own.alias("own"), blocks.alias("blocks"), other.alias("other"))
-        .filter("blocks = 1 or own != other")
-        .select("doc_id", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("key", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
     )
-    return (
-        members.join(signed.select("doc_id", "class_id", "signature"), "doc_id")
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    members = keys.select("doc_id", "key").join(buckets, "key").select("doc_id", "key", "blocks", own.alias("own"))
+    if whole:
+        # Each two blocks meet in a task of their own.
+        members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("blocks = 1 or own != other")
+    else:
+        members = members.withColumn("other", F.col("own"))
+    return in_small_batches(
+        members.select("doc_id", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .join(signed.select("doc_id", "class_id", "bag"), "doc_id")
         .groupBy("key", "low", "high")
-        .agg(F.collect_list(F.struct("doc_id", "class_id", "signature")).alias("members"))
+        .agg(F.collect_list(F.struct("doc_id", "class_id", "bag")).alias("members"))
         .select("members")
-        .mapInPandas(_compare(closest), "a bigint, b bigint")
-        .distinct()
-    )
-
-
-def _overlap(similarity: float):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            passed = np.zeros(batch.num_rows, bool)
-            for first, last in slices(batch.column("text_a")):
-                n = last - first
-                bags = []
-                for name in ("text_a", "text_b"):
-                    rows, elements, counts = shingles(batch.column(name).slice(first, n))
-                    bags.append(((rows.astype(np.uint64) << np.uint64(HASH_BITS)) | elements, counts))
-                (one, n_one), (two, n_two) = bags
-                _, at, to = np.intersect1d(one, two, assume_unique=True, return_indices=True)
-                row = lambda keys: (keys >> np.uint64(HASH_BITS)).astype(np.int64)
-                shared = np.bincount(row(one[at]), np.minimum(n_one[at], n_two[to]), n)
-                total = np.bincount(row(one), n_one, n) + np.bincount(row(two), n_two, n) - shared
-                passed[first:last] = shared >= similarity * total - 1e-9
-            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(passed))
-
-    return verify
-
-
-def _verified(links: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The ``links`` (a, b) whose texts are near duplicates."""
-    return (
-        links.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(_overlap(similarity), "a bigint, b bigint")
-    )
+    ).mapInArrow(_compare(similarity), "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -195,31 +175,24 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = spill(
         in_small_batches(texts).mapInArrow(
-            _sign, "doc_id bigint, digest bigint, digest2 bigint, signature binary, bands array<bigint>"
+            _sign, "doc_id bigint, digest bigint, digest2 bigint, bag binary, bands array<bigint>"
         ),
         "signatures",
     )
     bags = ["digest", "digest2"]
     same = spill(signed.groupBy(*bags).agg(F.min("doc_id").alias("first")), "same-bags")
     representatives = signed.join(same.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    links = spill(candidate_links(representatives.withColumn("class_id", F.col("doc_id")), CLOSEST[0]), "near-candidates")
-    needed = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # The candidates grow with the corpus, so they are never broadcast.
-    compared = spill(texts.join(needed.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
-    verified = spill(_verified(links, compared, similarity), "near-links")
-    classes = connected_components(verified, "a", "b")
-    # Whoever has a link worth verifying had one in the first pass.
-    linked = spill(representatives.join(needed.hint("merge"), "doc_id", "left_semi"), "near-signatures")
-    for closest in CLOSEST[1:]:
-        parted = linked.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "class_id", F.coalesce("component", "doc_id")
-        )
-        more = spill(candidate_links(parted, closest).join(links, ["a", "b"], "left_anti"), "near-candidates")
-        if more.isEmpty():
-            continue
-        links = links.unionByName(more)
-        verified = verified.unionByName(spill(_verified(more, compared, similarity), "near-links"))
-        classes = connected_components(verified, "a", "b")
+    # Of rows that repeat an id, one stands for it.
+    single = representatives.dropDuplicates(["doc_id"])
+    links, classes = None, None
+    for bands, whole in PASSES:
+        current = single.withColumn("class_id", F.col("doc_id"))
+        if classes is not None:
+            named = classes.withColumnRenamed("node", "doc_id")
+            current = single.join(named, "doc_id", "left").withColumn("class_id", F.coalesce("component", "doc_id"))
+        found = spill(find_links(current, similarity, bands, whole), "near-links")
+        links = found if links is None else links.unionByName(found)
+        classes = connected_components(links, "a", "b")
     classes = classes.select(F.col("node").alias("first"), "component")
     named = same.join(classes, "first", "left").select(*bags, F.coalesce("component", "first").alias("class_id"))
     return signed.select("doc_id", *bags).join(named, bags).select("doc_id", "class_id")
