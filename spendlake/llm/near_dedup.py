@@ -132,14 +132,15 @@ def _compare(similarity: float):
     return compare
 
 
-def find_links(signed: DataFrame, similarity: float, bands: int, whole: bool) -> DataFrame:
+def find_links(documents: DataFrame, signed: DataFrame, similarity: float, bands: int, whole: bool) -> DataFrame:
     """Pairs (a, b) of near duplicates from different classes, enough to join all classes that a bucket links.
 
-    ``signed`` has doc_id, class_id, bag and bands, of which the first
-    ``bands`` are searched.  A bucket of several blocks is compared within
+    ``documents`` has doc_id, class_id, digests, bytes and bands, of which
+    the first ``bands`` are searched; ``signed`` has the bags.  A bucket of several blocks is compared within
     blocks only, unless it is searched ``whole``.
     """
-    keys = signed.select("doc_id", "class_id", F.octet_length("bag").alias("bytes"), F.explode(F.slice("bands", 1, bands)).alias("key"))
+    who = ["doc_id", "digest", "digest2"]
+    keys = documents.select(*who, "class_id", "bytes", F.explode(F.slice("bands", 1, bands)).alias("key"))
     buckets = (
         keys.groupBy("key")
         .agg(F.sum("bytes").alias("bytes"), F.min("class_id").alias("_least"), F.max("class_id").alias("_most"))
@@ -147,15 +148,15 @@ def find_links(signed: DataFrame, similarity: float, bands: int, whole: bool) ->
         .select("key", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks"))
     )
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    members = keys.select("doc_id", "key").join(buckets, "key").select("doc_id", "key", "blocks", own.alias("own"))
+    members = keys.drop("bytes").join(buckets, "key").withColumn("own", own)
     if whole:
         # Each two blocks meet in a task of their own.
         members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("blocks = 1 or own != other")
     else:
         members = members.withColumn("other", F.col("own"))
     return in_small_batches(
-        members.select("doc_id", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .join(signed.select("doc_id", "class_id", "bag"), "doc_id")
+        members.select(*who, "class_id", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .join(signed.select(*who, "bag"), who)
         .groupBy("key", "low", "high")
         .agg(F.collect_list(F.struct("doc_id", "class_id", "bag")).alias("members"))
         .select("members")
@@ -181,16 +182,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     )
     bags = ["digest", "digest2"]
     same = spill(signed.groupBy(*bags).agg(F.min("doc_id").alias("first")), "same-bags")
-    representatives = signed.join(same.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # The bags stay where they are until a bucket needs them.
+    light = signed.select("doc_id", *bags, "bands", F.octet_length("bag").alias("bytes"))
+    representatives = light.join(same.select(F.col("first").alias("doc_id"), *bags), ["doc_id", *bags], "left_semi")
     # Of rows that repeat an id, one stands for it.
-    single = representatives.dropDuplicates(["doc_id"])
+    single = spill(representatives.dropDuplicates(["doc_id"]), "near-bands")
     links, classes = None, None
     for bands, whole in PASSES:
         current = single.withColumn("class_id", F.col("doc_id"))
         if classes is not None:
             named = classes.withColumnRenamed("node", "doc_id")
             current = single.join(named, "doc_id", "left").withColumn("class_id", F.coalesce("component", "doc_id"))
-        found = spill(find_links(current, similarity, bands, whole), "near-links")
+        found = spill(find_links(current, signed, similarity, bands, whole), "near-links")
         links = found if links is None else links.unionByName(found)
         classes = connected_components(links, "a", "b")
     classes = classes.select(F.col("node").alias("first"), "component")
