@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -48,6 +48,17 @@ class TokenIds:
         self.known: dict[str, bytes] = {}
         self.held = 0
 
+    def _encode_words(self, words: list[str]) -> tuple[bytes, np.ndarray]:
+        """Ids of all words, and where each word's ids end.
+
+        One call for all words is faster than one for each; the place where
+        a token begins tells its word.
+        """
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found.ids))
+        after = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        return np.array(found.ids, "<u4").tobytes(), 4 * np.searchsorted(begins, after)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The tokenizer drops white space, so no token reaches across a space."""
         if self.held > CACHED_CHARACTERS:
@@ -57,9 +68,7 @@ class TokenIds:
         new = list(set().union(*cut).difference(self.known))
         for at in range(0, len(new), ENCODED_AT_ONCE):
             words = new[at : at + ENCODED_AT_ONCE]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            ends = np.cumsum([len(x) for x in ids]) * 4
-            data = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+            data, ends = self._encode_words(words)
             self.known.update((w, data[a:b]) for w, a, b in zip(words, [0, *ends], ends))
             self.held += sum(map(len, words))
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
@@ -71,11 +80,12 @@ def _token_ids(vocabulary: str) -> TokenIds:
     return TokenIds(vocabulary)
 
 
-def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY, checksums: bool = False) -> DataFrame:
     """(doc_id, piece, start, length, ids): each document's token ids and an end id, cut to ``capacity``.
 
-    ``ids`` holds little-endian unsigned 32-bit numbers.  A null or empty
-    text is the end id alone.  ``vocabulary_path`` names a tokenizer in JSON
+    ``ids`` holds little-endian unsigned 32-bit numbers; with ``checksums``,
+    ids_crc32 takes its place.  A null or empty text is the end id alone.
+    Repeated rows each give their pieces; other columns are ignored.  ``vocabulary_path`` names a tokenizer in JSON
     that ignores white space; it is read on the driver.
     """
     with open(vocabulary_path, encoding="utf-8") as file:
@@ -101,13 +111,13 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY
                         "piece": number,
                         "start": number.astype(np.int64) * capacity,
                         "length": np.array([len(p) // 4 for p in parts], np.int64),
-                        "ids": pa.array(parts, pa.binary()),
+                        **({"ids_crc32": pa.array([crc32(p) for p in parts], pa.int64())} if checksums else {"ids": pa.array(parts, pa.binary())}),
                     }
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return in_small_batches(docs.select("doc_id", "text")).mapInArrow(
-        cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids binary"
+        cut, f"doc_id {kind}, piece int, start bigint, length bigint, " + ("ids_crc32 bigint" if checksums else "ids binary")
     )
 
 
@@ -257,8 +267,7 @@ def pack(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     The vocabulary defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(docs, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(pieces)
+    return pack_pieces(token_pieces(docs, path, checksums=True))
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
