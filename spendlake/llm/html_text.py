@@ -2,10 +2,11 @@
 
 Every page becomes a tree of elements, and every element's subtree gets a
 digest of its tags, attributes and text.  Spark counts, per host, the
-different page contents in which each digest occurs, so copies of a page count once; subtrees that recur on many pages of a host are
-its template and are deleted, as are elements that never hold an article's
-text, such as menus, forms and reader comments.  Of what a page marks as its
-article, only recurring containers go, never single paragraphs.
+different page contents in which each digest occurs, so copies of a page
+count once; subtrees that recur on many pages of a host are its template and
+are deleted, as are elements that never hold an article's text, such as
+menus, forms and reader comments.  Texts and lists between a page's own
+blocks stay, as articles share headings and the like.
 """
 
 from __future__ import annotations
@@ -28,23 +29,26 @@ LEAST_PAGES = 3
 PAGE = ["_page", "_page2"]
 # Deeper elements are read as part of the one around them, as browsers do.
 DEEPEST = 400
+# Beside single blocks of text, these stay between an article's own blocks even if other pages have them too.
+LISTS = {"ul", "ol", "dl", "table"}
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>|<[!?][^>]*>", re.S)
-MARK = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+TAG_START = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)))?")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 # Elements whose content is raw text that is never shown.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 BLOCK_TEXT = set("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre blockquote figcaption caption".split())
 NEVER = set("head nav header footer aside form button select option dialog menu object canvas audio video".split())
-# Words in class, id or role that name what isn't the article.
-ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|"
-    r"search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+# Words that name what isn't the article, where they make up a whole class or id ...
+ASIDE = set(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
+    "header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promos promotion "
+    "related replies reply search share sharing sidebar signup social sponsor sponsored sponsors subscribe toolbar widget widgets".split()
 )
+# ... alone or with these.
+NEUTRAL = set("area bar bottom box block container form global left links list inner main outer page posts primary right secondary section site top wrap wrapper".split())
 MAIN = re.compile(r"(?:^|\s)(?:main|article)(?:$|\s)", re.I)
 # An open element ends where one of these begins.
 CLOSED_BY = {
@@ -64,17 +68,63 @@ class Node:
     tag: str
     marks: str = ""
     hidden: bool = False
+    aside: bool = False
     children: list = field(default_factory=list)  # nodes and strings, in page order
 
 
+def _tag_end(page: str, at: int, last: dict[str, int]) -> int:
+    """Where the tag that began before ``at`` ends: the next ``>`` outside of quotes.
+
+    ``last`` holds the last place of each quote and of ``>``, so a page full
+    of unclosed tags is read once.  A quote that never closes is ignored.
+    """
+    while True:
+        end = page.find(">", at)
+        quotes = [k for k in (page.find(q, at, end) for q in "\"'") if k >= 0]
+        if not quotes:
+            return end
+        opened = min(quotes)
+        quote = page[opened]
+        closed = page.find(quote, opened + 1) if opened < last[quote] else -1
+        if closed < 0 or closed > last[">"]:
+            return end
+        at = closed + 1
+
+
+def _attributes(text: str) -> tuple[str, bool, bool]:
+    """Class, id and role in a fixed order, whether the element is hidden, and whether they name it as an aside."""
+    values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(text)}
+    marks = " ".join(f"{name}={values[name]}" for name in ("class", "id", "role") if name in values)
+    hidden = (
+        values.get("hidden", "false").lower() != "false"
+        or values.get("aria-hidden", "").lower() == "true"
+        or bool(NOT_SHOWN.search(values.get("style", "")))
+    )
+    names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".lower().split()
+    words = [set(re.split("[-_]+", n)) - {""} for n in names]
+    return marks, hidden, any(w & ASIDE and w <= ASIDE | NEUTRAL for w in words)
+
+
 def parse(page: str) -> Node:
-    """A page's element tree; unclosed, crossed and cut-off tags never lose text."""
+    """A page's element tree; unclosed and crossed tags never lose text.
+
+    A tag that the page's end cuts off is markup, not text.
+    """
     root = Node("#root")
     open_nodes, at = [root], 0
-    while found := TAG.search(page, at):
+    last = {c: page.rfind(c) for c in "\"'>"}
+    while found := TAG_START.search(page, at):
         if found.start() > at:
             open_nodes[-1].children.append(page[at : found.start()])
         at = found.end()
+        if found[0] == "<!--":
+            end = page.find("-->", at)
+            at = end + 3 if end >= 0 else len(page)
+            continue
+        if at > last[">"]:
+            return root
+        end = _tag_end(page, at, last) if found[2] else page.find(">", at)
+        attributes, at = page[at:end], end + 1
         if not found[2]:
             continue
         tag = found[2].lower()
@@ -95,25 +145,22 @@ def parse(page: str) -> Node:
                     break
                 if above not in INLINE:
                     break
-        attributes = found[3]
-        marks = " ".join(sorted(f"{m[1].lower()}={m[2] or m[3] or m[4] or ''}" for m in MARK.finditer(attributes))) if "=" in attributes else ""
-        node = Node(tag, marks, bool(attributes) and bool(HIDDEN.search(attributes)))
+        node = Node(tag, *_attributes(attributes)) if attributes.strip(" /") else Node(tag)
+        # Ids of headings and paragraphs name their topic.
+        if tag in BLOCK_TEXT and node.aside and "class=" not in node.marks or tag in ("html", "body"):
+            node.aside = False
         open_nodes[-1].children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and not attributes.endswith("/") and len(open_nodes) < DEEPEST:
             open_nodes.append(node)
-    rest = page[at:]
-    # A tag that the page's end cuts off is markup, not text.
-    cut = re.search(r"<[/!a-zA-Z][^>]*\Z", rest)
-    open_nodes[-1].children.append(rest[: cut.start()] if cut else rest)
+    open_nodes[-1].children.append(page[at:])
     return root
 
 
 def _never_text(node: Node) -> bool:
-    names = re.sub(r"\b(?:class|id|role)=", " ", node.marks)
-    return node.tag in RAW or node.tag in NEVER or node.hidden or bool(names and ASIDE.search(names))
+    return node.tag in RAW or node.tag in NEVER or node.hidden or node.aside
 
 
 def _is_main(node: Node) -> bool:
@@ -148,7 +195,7 @@ def subtrees(node: Node, in_main: bool, found: list[tuple[Node, int]]) -> tuple[
 
 
 def _read(node: Node, in_main: bool) -> bool:
-    return not _never_text(node) or in_main and node.tag == "header" and not node.marks
+    return not _never_text(node) or in_main and node.tag == "header" and not (node.hidden or node.aside)
 
 
 def _has_text(node: Node, in_main: bool) -> bool:
@@ -167,6 +214,31 @@ def _holders(node: Node, in_main: bool) -> Iterator[Node]:
         yield node
 
 
+def _within_article(root: Node, recurring: set[int]) -> set[int]:
+    """The recurring texts and lists that lie between blocks of the page's own."""
+    own, spans = [], []  # places of own text; place and element of recurring texts and lists
+    place = 0
+
+    def walk(node: Node) -> None:
+        nonlocal place
+        for child in node.children:
+            place += 1
+            if isinstance(child, str):
+                if child.strip():
+                    own.append(place)
+            elif id(child) in recurring:
+                if child.tag in BLOCK_TEXT or child.tag in LISTS:
+                    spans.append((place, child))
+            elif _read(child, True):
+                walk(child)
+
+    walk(root)
+    kept = [node for at, node in spans if own and own[0] < at < own[-1]]
+    for node in kept:  # with all that they hold
+        kept += [c for c in node.children if not isinstance(c, str)]
+    return {id(node) for node in kept}
+
+
 def main_text(root: Node, template: set[int]) -> str:
     """The article's blocks, one a line, without the subtrees whose digest is in ``template``.
 
@@ -177,12 +249,13 @@ def main_text(root: Node, template: set[int]) -> str:
         found: list[tuple[Node, int]] = []
         subtrees(root, False, found)
         dropped = {id(node) for node, digest in found if digest in template}
+        dropped -= _within_article(root, dropped)
     blocks: list[list[str]] = [[]]
 
     def articles(node: Node) -> Iterator[Node]:
         for child in node.children:
             if not isinstance(child, str) and id(child) not in dropped:
-                if _is_main(child) and not child.hidden:
+                if _is_main(child) and not child.hidden and not child.aside:
                     yield child
                 elif not _never_text(child):
                     yield from articles(child)
@@ -276,7 +349,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of pages(page_id, url, html).
 
     Null and empty pages, and pages that are all template, give an empty
-    text.  Pages without a URL count as one host.
+    text.  Pages without a URL count as one host.  Repeated rows each get
+    their text, and count as one page of the host.  Other columns are ignored.
     """
     templates = spill(page_templates(pages), "page-templates")
     kind = pages.schema["page_id"].dataType.simpleString()
