@@ -8,8 +8,8 @@ neither has seen, and one combined probability scores every document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from zlib import crc32
 
 import numpy as np
@@ -20,11 +20,12 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from spendlake.llm.batches import in_small_batches
 from spendlake.llm.words import buffers, slices, word_hashes
+from spendlake.sources.scratch import spill
 from spendlake.sources.tables import read_table
 
 MAX_LABELLED_ROWS = 20_000
-MAX_UNLABELLED_ROWS = 20_000
 ROUNDS = 4
+STEPS = 3  # Newton steps a round
 SURE = 0.98
 RIDGE = 1.0
 NAME_BUCKETS = 32
@@ -87,18 +88,29 @@ class Logistic:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, ridge: float = RIDGE) -> Logistic:
-        mean, scale = x.mean(0), x.std(0) + 1e-6
-        z = np.column_stack([np.ones(len(x)), (x - mean) / scale])
-        penalty = np.diag([1e-6] + [ridge] * x.shape[1])
-        w = np.zeros(z.shape[1])
+    def start(cls, x: np.ndarray) -> Logistic:
+        return cls(x.mean(0), x.std(0) + 1e-6, np.zeros(x.shape[1] + 1))
+
+    @classmethod
+    def fit(cls, x: np.ndarray, y: np.ndarray) -> Logistic:
+        model = cls.start(x)
         for _ in range(25):
-            p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
-            step = np.linalg.solve((z * (p * (1 - p) + 1e-9)[:, None]).T @ z + penalty, z.T @ (y - p) - penalty @ w)
-            w += np.clip(step, -3, 3)
-            if np.abs(step).max() < 1e-6:
+            if model.improve(*model.slopes(x, y)) < 1e-6:
                 break
-        return cls(mean, scale, w)
+        return model
+
+    def slopes(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient and curvature of the likelihood of labels ``y``; those of parts of the rows add up."""
+        z = np.column_stack([np.ones(len(x)), (x - self.mean) / self.scale])
+        p = 1 / (1 + np.exp(-np.clip(z @ self.weights, -30, 30)))
+        return z.T @ (y - p), (z * (p * (1 - p) + 1e-9)[:, None]).T @ z
+
+    def improve(self, gradient: np.ndarray, curvature: np.ndarray, ridge: float = RIDGE) -> float:
+        """Take one Newton step; gives the largest change of a weight."""
+        penalty = np.diag([1e-6] + [ridge] * (len(self.weights) - 1))
+        step = np.clip(np.linalg.solve(curvature + penalty, gradient - penalty @ self.weights), -3, 3)
+        self.weights = self.weights + step
+        return float(np.abs(step).max())
 
     def logit(self, x: np.ndarray) -> np.ndarray:
         return np.clip(self.weights[0] + ((x - self.mean) / self.scale) @ self.weights[1:], -30, 30)
@@ -116,63 +128,93 @@ class QualityModel:
         return self.combined.probability(np.column_stack([m.logit(x) for m, x in zip(self.views, views)]))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel | None:
-    """Co-train on rows whose label is 0 or 1; -1 marks unlabelled rows.  None if a class is missing."""
-    known = np.random.default_rng(0).permutation(np.flatnonzero(labels >= 0))
-    checked = known[: len(known) // 4]  # kept for calibration
-    taught = np.setdiff1d(known, checked)
+Views = tuple[np.ndarray, np.ndarray]
+Models = tuple[Logistic, Logistic]
+
+
+def pseudo_slopes(views: Views, teachers: Models, pupils: Models) -> np.ndarray:
+    """What unlabelled rows add to each pupil's slopes, by the labels that the other view's teacher is sure of."""
+    found = []
+    for pupil, teacher in ((0, 1), (1, 0)):
+        chance = teachers[teacher].probability(views[teacher])
+        sure = np.maximum(chance, 1 - chance) >= SURE
+        found += [s.ravel() for s in pupils[pupil].slopes(views[pupil][sure], (chance[sure] > 0.5).astype(float))]
+    return np.concatenate(found)
+
+
+def co_train(views: Views, labels: np.ndarray, unlabelled: Callable[[Models, Models], np.ndarray]) -> QualityModel | None:
+    """Co-train on labelled rows (0 or 1) and the sum of ``pseudo_slopes`` over all others.  None if a class is missing."""
+    known = np.random.default_rng(0).permutation(len(labels))
+    checked, taught = known[: len(known) // 4], known[len(known) // 4 :]  # the first are kept for calibration
     if len(set(labels[taught])) < 2 or len(set(labels[checked])) < 2:
         return None
-    free = np.flatnonzero(labels < 0)
-    rows, given = [taught, taught], [labels[taught].astype(float)] * 2
-    for turn in range(rounds + 1):
-        models = [Logistic.fit(x[r], y) for x, r, y in zip(views, rows, given)]
-        if turn == rounds:
-            break
-        for teacher, pupil in ((0, 1), (1, 0)):
-            chance = models[teacher].probability(views[teacher][free])
-            sure = np.maximum(chance, 1 - chance) >= SURE
-            rows[pupil] = np.concatenate([taught, free[sure]])
-            given[pupil] = np.concatenate([labels[taught], chance[sure] > 0.5]).astype(float)
+    models = tuple(Logistic.fit(x[taught], labels[taught]) for x in views)
+    for _ in range(ROUNDS):
+        pupils = tuple(replace(m) for m in models)
+        for _ in range(STEPS):
+            sums, at = unlabelled(models, pupils), 0
+            for x, pupil in zip(views, pupils):
+                own, size = pupil.slopes(x[taught], labels[taught]), len(pupil.weights)
+                more = sums[at : at + size], sums[at + size : at + size + size**2].reshape(size, size)
+                pupil.improve(own[0] + more[0], own[1] + more[1])
+                at += size + size**2
+        models = pupils
     logits = np.column_stack([m.logit(x[checked]) for m, x in zip(models, views)])
-    return QualityModel((models[0], models[1]), Logistic.fit(logits, labels[checked].astype(float)))
+    return QualityModel(models, Logistic.fit(logits, labels[checked]))
+
+
+def _cut(column: pa.ChunkedArray | pa.Array) -> Views:
+    """The two views that ``x`` holds one after the other."""
+    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    x = np.asarray(values.flatten()).reshape(len(column), -1).astype(np.float64)
+    cut = x.shape[1] - 2 * NAME_BUCKETS - 6
+    return x[:, :cut], x[:, cut:]
 
 
 def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Learn from at most ``MAX_LABELLED_ROWS`` labelled and ``MAX_UNLABELLED_ROWS`` other documents.
+    """Learn from at most ``MAX_LABELLED_ROWS`` labelled documents and from all others.
 
     ``docs`` has doc_id, text, lang and source, ``labels`` doc_id and label
-    (1 good, 0 bad).  Rows are chosen by a hash of the id.  Of several
-    labels for one id the largest counts; null ids and labels are left out.
+    (1 good, 0 bad).  Labelled rows are chosen by a hash of the id.  Of
+    several labels for one id the largest counts; null ids and labels are
+    left out.  Repeated rows each count.  The views are written once; every
+    round then sums over all unlabelled documents in Spark, and only sums
+    reach the driver.
     """
-    known = labels.filter("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    others = docs.select("doc_id").filter("doc_id is not null").distinct().join(known, "doc_id", "left_anti")
-    chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*order).limit(MAX_LABELLED_ROWS).unionByName(
-        others.withColumn("label", F.lit(-1)).orderBy(*order).limit(MAX_UNLABELLED_ROWS)
-    )
+    known = labels.filter("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED_ROWS)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [np.column_stack(v).astype(np.float32) for v in _views(batch)]
             if parts:
-                values = pa.array(list(np.concatenate(parts)), pa.list_(pa.float32()))
-                yield pa.record_batch({"doc_id": batch.column("doc_id"), "label": batch.column("label"), "x": values})
+                x = np.concatenate(parts)
+                offsets = pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1])
+                yield pa.record_batch(
+                    {"doc_id": batch.column("doc_id"), "label": batch.column("label"), "x": pa.ListArray.from_arrays(offsets, x.ravel())}
+                )
 
-    # The chosen rows are bounded numbers of small rows: safe to broadcast and to collect.
+    # The chosen rows are a bounded number of small rows: safe to broadcast and to collect.
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = (
-        in_small_batches(docs.select("doc_id", "text", "lang", "source"))
-        .join(F.broadcast(chosen.select("doc_id", F.col("label").cast("int").alias("label"))), "doc_id")
-        .mapInArrow(measure, f"doc_id {kind}, label int, x array<float>")
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    if not rows.num_rows:
+    marked = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id", "left")
+    rows = spill(in_small_batches(marked).mapInArrow(measure, f"doc_id {kind}, label int, x array<float>"), "quality-views")
+    taught = rows.filter("label is not null").toArrow().sort_by("doc_id")
+    others = rows.filter("label is null").select("x")
+    if not taught.num_rows:
         return None
-    x = np.asarray(rows["x"].combine_chunks().flatten()).reshape(rows.num_rows, -1).astype(np.float64)
-    cut = x.shape[1] - 2 * NAME_BUCKETS - 6
-    return co_train((x[:, :cut], x[:, cut:]), np.asarray(rows["label"]))
+
+    def unlabelled(teachers: Models, pupils: Models) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(sum(len(p.weights) * (len(p.weights) + 1) for p in pupils))
+            for batch in batches:
+                if batch.num_rows:
+                    total += pseudo_slopes(_cut(batch.column("x")), teachers, pupils)
+            yield pa.record_batch({"place": np.arange(len(total)), "value": total})
+
+        sums = others.mapInArrow(add, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value"))
+        return np.asarray(sums.toArrow().sort_by("place")["value"])
+
+    return co_train(_cut(taught["x"]), np.asarray(taught["label"]).astype(float), unlabelled)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
