@@ -17,7 +17,6 @@ from spendlake.sources.scratch import spill
 from spendlake.sources.tables import read_table
 
 LEAST_SITES = 5
-LEAST_WORDS = 3
 # Longer lines go from the second document on.
 LONG_WORDS = 50
 SKETCH_SIZE_LOG2 = 8
@@ -27,15 +26,18 @@ HASHES = ["_hash", "_hash2"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(_id, _site, _at, _long, two hashes) of every line of at least ``LEAST_WORDS`` words."""
-    line = F.trim("_line")
+    """(_id, _site, _at, _long, two hashes) of every line that holds more than white space.
+
+    Outer spaces and a carriage return at the end don't count.
+    """
+    line = F.ltrim(F.rtrim("_line", F.lit(" \r")))
     return (
         docs.select(
             F.col("doc_id").alias("_id"),
             F.coalesce("source", F.lit("")).alias("_site"),
             F.posexplode(F.split("text", "\n")).alias("_at", "_line"),
         )
-        .filter(line.rlike(rf"^(?:\S+\s+){{{LEAST_WORDS - 1}}}\S"))
+        .filter(line.rlike(r"\S"))
         .select(
             "_id",
             "_site",
@@ -80,10 +82,9 @@ def remove_spread_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> Data
     """All rows and columns of ``docs``, without lines that ``least_sites`` sites or more carry.
 
     Lines of more than 50 words go as soon as two documents carry them, also
-    on one site.  Adds n_removed, the number of lines taken out.  A line stays where it
-    occurs first (smallest doc_id), so no content is lost.  Lines are
-    compared without their outer spaces; those of fewer than three words
-    always stay, as they recur by chance.  ``docs`` needs doc_id, text and
+    on one site.  Adds n_removed, the number of lines taken out.  A line stays
+    where it occurs first (smallest doc_id), so no content is lost.  Lines
+    are compared without their outer spaces and line ends; empty ones stay.  ``docs`` needs doc_id, text and
     source; a null source is a site of its own.  Null texts stay null, and
     rows with a null doc_id stay as they are.
     """

@@ -117,7 +117,7 @@ def test_boilerplate_lines_go_except_their_first(docs, rows, empty):
     sites, ids, first = defaultdict(set), defaultdict(set), {}
     for row in rows:
         for at, line in enumerate((row[1] or "").split("\n")):
-            if len(line.split()) >= 3:
+            if line.strip():
                 sites[line.strip(" ")].add(row[3] or "")
                 ids[line.strip(" ")].add(row[0])
                 first.setdefault(line.strip(" "), (row[0], at))
@@ -133,6 +133,15 @@ def test_boilerplate_lines_go_except_their_first(docs, rows, empty):
     assert remove_spread_lines(empty).count() == 0
 
 
+def test_short_lines_and_other_line_ends_count(spark):
+    """Invented pages of eight sites, of which half end their lines in the Windows way."""
+    texts = [(k, f"Own {k}\r\nRead more\r\n" if k % 2 else f"Own {k}\nRead more\n", f"s{k}") for k in range(8)]
+    found = remove_spread_lines(spark.createDataFrame(texts, "doc_id int, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in found} == {
+        k: text if k == 0 else text.replace("Read more\r\n", "").replace("Read more\n", "") for k, text, _ in texts
+    }
+
+
 def test_long_lines_go_from_the_second_document_on(spark):
     """Invented lines of 50 and 51 words, all on one site."""
     short, long = " ".join(f"a{k}" for k in range(50)), " ".join(f"b{k}" for k in range(51))
@@ -173,7 +182,7 @@ def odd_texts(spark):
     """Made-up character salads that cross every rule of a tokenizer's split pattern."""
     rng = random.Random(5)
     parts = [" ", "  ", "\n", "'s", "'LL", "a", "Bb", "Éc", "9", "½", "!", "<|endoftext|>", "\x1c", "\x85", "́", "中", "😀", "aaaaaa", "\t"]
-    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(2000)] + [None, "", "a" * 9000]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(2000)] + [None, "", "a" * 9000, " ".join(rng.choices("abcdefg", k=9000))]
     return texts, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
 
 
