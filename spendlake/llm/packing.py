@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -34,7 +35,9 @@ EPOCHS = 2
 GENERATIONS = 12
 POPULATION = 6
 CACHED_CHARACTERS = 8_000_000
-ENCODED_AT_ONCE = 50_000
+WORDS_AT_ONCE = 50
+FINAL_MARKS = ".,;:!?"
+MARK = "\x01"
 
 
 class TokenIds:
@@ -48,29 +51,43 @@ class TokenIds:
         self.known: dict[str, bytes] = {}
         self.held = 0
 
-    def _encode_words(self, words: list[str]) -> tuple[bytes, np.ndarray]:
-        """Ids of all words, and where each word's ids end.
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word.
 
-        One call for all words is faster than one for each; the place where
-        a token begins tells its word.
+        Calls for some dozens of words at once are faster than one for each; a
+        character of its own between them shows where each word's ids end.
         """
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found.ids))
-        after = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        return np.array(found.ids, "<u4").tobytes(), 4 * np.searchsorted(begins, after)
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        together = WORDS_AT_ONCE if len(mark) == 1 and not any(MARK in w for w in words) else 1
+        joined = [f" {MARK} ".join(words[at : at + together]) for at in range(0, len(words), together)]
+        for found in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(found.ids, "<u4")
+            if together == 1:
+                yield ids.tobytes()
+                continue
+            ends = np.flatnonzero(ids == mark[0]).tolist()
+            data = ids.tobytes()
+            yield from (data[4 * a : 4 * b] for a, b in zip([0, *(e + 1 for e in ends)], [*ends, len(ids)]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The tokenizer drops white space, so no token reaches across a space."""
+        """The tokenizer drops white space, so no token reaches across a space.
+
+        Nor does one reach from a letter or digit to a sentence mark, so a
+        word and its final marks are encoded apart.  Case doesn't count.
+        """
         if self.held > CACHED_CHARACTERS:
             self.known.clear()
             self.held = 0
         cut = [t.split(" ") for t in texts]
-        new = list(set().union(*cut).difference(self.known))
-        for at in range(0, len(new), ENCODED_AT_ONCE):
-            words = new[at : at + ENCODED_AT_ONCE]
-            data, ends = self._encode_words(words)
-            self.known.update((w, data[a:b]) for w, a, b in zip(words, [0, *ends], ends))
-            self.held += sum(map(len, words))
+        whole = {}
+        for word in set().union(*cut).difference(self.known):
+            plain = word.lower() if word.isascii() else word
+            stem = plain.rstrip(FINAL_MARKS)
+            whole[word] = (stem, plain[len(stem) :]) if stem[-1:].isalnum() else (plain, "")
+        parts = list(set(chain.from_iterable(whole.values())).difference(self.known))
+        self.known.update(zip(parts, self._encode_words(parts)))
+        self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in whole.items())
+        self.held += sum(map(len, whole))
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
 
