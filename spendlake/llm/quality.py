@@ -133,12 +133,13 @@ Models = tuple[Logistic, Logistic]
 
 
 def pseudo_slopes(views: Views, teachers: Models, pupils: Models) -> np.ndarray:
-    """What unlabelled rows add to each pupil's slopes, by the labels that the other view's teacher is sure of."""
+    """What unlabelled rows add to each pupil's slopes, by the labels that the other view's teacher is sure of, and their number."""
     found = []
     for pupil, teacher in ((0, 1), (1, 0)):
         chance = teachers[teacher].probability(views[teacher])
         sure = np.maximum(chance, 1 - chance) >= SURE
         found += [s.ravel() for s in pupils[pupil].slopes(views[pupil][sure], (chance[sure] > 0.5).astype(float))]
+        found.append(np.array([sure.sum()]))
     return np.concatenate(found)
 
 
@@ -156,8 +157,10 @@ def co_train(views: Views, labels: np.ndarray, unlabelled: Callable[[Models, Mod
             for x, pupil in zip(views, pupils):
                 own, size = pupil.slopes(x[taught], labels[taught]), len(pupil.weights)
                 more = sums[at : at + size], sums[at + size : at + size + size**2].reshape(size, size)
-                pupil.improve(own[0] + more[0], own[1] + more[1])
-                at += size + size**2
+                at += size + size**2 + 1
+                # Together, unlabelled rows weigh no more than the labelled ones, however many there are.
+                weight = min(1.0, len(taught) / max(sums[at - 1], 1))
+                pupil.improve(own[0] + weight * more[0], own[1] + weight * more[1])
         models = pupils
     logits = np.column_stack([m.logit(x[checked]) for m, x in zip(models, views)])
     return QualityModel(models, Logistic.fit(logits, labels[checked]))
@@ -205,7 +208,7 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
 
     def unlabelled(teachers: Models, pupils: Models) -> np.ndarray:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(sum(len(p.weights) * (len(p.weights) + 1) for p in pupils))
+            total = np.zeros(sum(len(p.weights) * (len(p.weights) + 1) + 1 for p in pupils))
             for batch in batches:
                 if batch.num_rows:
                     total += pseudo_slopes(_cut(batch.column("x")), teachers, pupils)
