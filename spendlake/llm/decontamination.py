@@ -19,6 +19,7 @@ from spendlake.sources.tables import read_table
 WINDOW = 10
 GRAM = 5
 GRAMS = WINDOW - GRAM + 1
+BLOCK_WORDS = 4096
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -35,6 +36,33 @@ def _runs(items: str, length: int, make) -> Column:
     return F.when(F.size(items) >= length, F.transform(starts, lambda at: make(F.slice(items, at, length))))
 
 
+def _windows(text: DataFrame, lengths: list[int]) -> DataFrame:
+    """(doc_id, _length, _at, _window): every run of each length of words, joined by spaces.
+
+    Texts are cut into overlapping blocks first, so that no row holds all
+    windows of a very long one.
+    """
+    block = F.slice("_words", F.col("_from") + 1, BLOCK_WORDS + max(lengths) - 1)
+    blocks = text.withColumn("_from", F.explode(F.sequence(F.lit(0), F.size("_words"), F.lit(BLOCK_WORDS)))).select(
+        "doc_id", "_from", block.alias("_block")
+    )
+    runs = F.array(
+        *[
+            F.struct(
+                F.lit(n).alias("length"),
+                F.slice(_runs("_block", n, lambda run: F.array_join(run, " ")), 1, BLOCK_WORDS).alias("windows"),
+            )
+            for n in lengths
+        ]
+    )
+    return (
+        blocks.select("doc_id", "_from", F.explode(runs).alias("_run"))
+        .select("doc_id", "_from", F.col("_run.length").alias("_length"), F.posexplode("_run.windows").alias("_at", "_window"))
+        .withColumn("_at", F.col("_from") + F.col("_at"))
+        .drop("_from")
+    )
+
+
 def _fingerprints(table: DataFrame, key: str) -> DataFrame:
     """(key, _print): the distinct winnowed fingerprints of texts with at least ten words."""
     return (
@@ -71,28 +99,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     likely = _fingerprints(text, "doc_id").join(prints, "_print").select("doc_id")
     # Items of fewer than ten words have one window, too short to share a fingerprint.
     lengths = sorted(r["_length"] for r in windows.select("_length").distinct().collect())
-    for short in (n for n in lengths if n < WINDOW):
-        whole = _runs("_words", short, lambda run: F.array_join(run, " "))
-        likely = likely.unionByName(
-            text.select("doc_id", F.explode(F.array_distinct(whole)).alias("_window"))
-            .join(windows.filter(F.col("_length") == short).select("_window").distinct(), "_window")
-            .select("doc_id")
-        )
+    if short := [n for n in lengths if n < WINDOW]:
+        whole = windows.filter(F.col("_length") < WINDOW).select("_length", "_window").distinct()
+        likely = likely.unionByName(_windows(text, short).join(whole, ["_length", "_window"]).select("doc_id"))
     likely = spill(likely.distinct(), "likely-contaminated")
 
     found = text.join(likely, "doc_id", "left_semi")
-    runs = F.array(
-        *[
-            F.struct(
-                F.lit(n).alias("length"),
-                _runs("_words", n, lambda run: F.array_join(run, " ")).alias("windows"),
-            )
-            for n in lengths or [WINDOW]
-        ]
-    )
     hits = spill(
-        found.select("doc_id", F.explode(runs).alias("_run"))
-        .select("doc_id", F.col("_run.length").alias("_length"), F.posexplode("_run.windows").alias("_at", "_window"))
+        _windows(found, lengths or [WINDOW])
         .join(windows, ["_length", "_window"])
         .select("doc_id", "_at", "_length", "_item"),
         "benchmark-hits",

@@ -11,7 +11,7 @@ any length is never held in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.sources.scratch import spill
@@ -19,7 +19,7 @@ from spendlake.sources.scratch import spill
 # A schema's type names, by the type that Spark finds for a JSON value.
 JSON_TYPES = {
     "string": "STRING",
-    "integer": "BIGINT",
+    "integer": r"BIGINT|DECIMAL\(\d+,0\)",
     "number": "BIGINT|DOUBLE|FLOAT|DECIMAL.*",
     "boolean": "BOOLEAN",
     "array": "ARRAY<.*",
@@ -27,6 +27,9 @@ JSON_TYPES = {
     "null": "VOID",
 }
 LINK = ["conv_id", "call_id"]
+# What JSON outside of strings holds when reading it would lose something: numbers
+# beyond 38 digits, or beyond a double's digits or range, and text behind the value.
+LOSSY = r"[0-9]{39}|[0-9.]{40}|[0-9.]{17}[eE]|[eE][+-]?0*[1-9][0-9]{2}|[}\]]\s*[^\s,}\]]"
 
 
 def _order(calls: DataFrame) -> DataFrame:
@@ -69,17 +72,31 @@ def _order(calls: DataFrame) -> DataFrame:
     return state.select(*LINK, "ready_turn", F.when(F.col("_next").isNull(), F.col("depth")).alias("depth"))
 
 
-def _problems(arguments: str, parameters: str):
-    """What is wrong with a call's arguments, one entry per parameter; null parameters mean an unknown tool."""
-    kind = lambda p: F.schema_of_variant(F.element_at(arguments, p["name"]))
+def _exact(text: str) -> Column:
+    """Whether a column's JSON can be read without losing anything; repeated names can't."""
+    bare = F.regexp_replace(F.regexp_replace(text, r"\\.", ""), r'"[^"]*+"', '""')
+    return F.try_parse_json(text).isNotNull() & ~bare.rlike(LOSSY)
+
+
+def _fits(value: Column, type_name: Column) -> Column:
+    """Whether a JSON value has the type; whole numbers are integers however they are written."""
+    kind = F.schema_of_variant(value)
+    number = F.try_variant_get(value, "$", "double")
+    whole = (kind == "DOUBLE") & ((F.abs(number) >= 2.0**53) | (number % 1 == 0))
     pattern = F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])
+    named = F.regexp(kind, F.concat(F.lit("^(?:"), F.element_at(pattern, type_name), F.lit(")$")))
+    return named | ((type_name == "integer") & whole)
+
+
+def _problems(arguments: str, parameters: str) -> Column:
+    """What is wrong with a call's arguments, one entry per parameter; null parameters mean an unknown tool."""
     known = F.transform(
         parameters,
         lambda p: F.when(
             ~F.map_contains_key(arguments, p["name"]),
             F.when(p["required"], F.concat(F.lit("missing "), p["name"])),
         ).when(
-            ~F.regexp(kind(p), F.concat(F.lit("^(?:"), F.element_at(pattern, p["type"]), F.lit(")$"))),
+            ~_fits(F.element_at(arguments, p["name"]), p["type"]),
             F.concat(F.lit("not "), p["type"], F.lit(": "), p["name"]),
         ),
     )
@@ -88,6 +105,7 @@ def _problems(arguments: str, parameters: str):
     return (
         F.when(F.col(parameters).isNull(), F.array(F.lit("unknown tool")))
         .when(F.col(arguments).isNull(), F.array(F.lit("arguments are not a JSON object")))
+        .when(~F.col("_exact"), F.array(F.lit("ambiguous arguments")))
         .otherwise(F.sort_array(F.array_compact(F.concat(known, extra))))
     )
 
@@ -100,7 +118,7 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     null).  Rows with role ``tool_call`` are calls, ``tool_result`` results;
     all others are plain messages.  ``schemas`` has tool, name, type (a JSON
     type) and required, one row per parameter; a tool without parameters has
-    one row with a null name.
+    one row with a null name.  Other columns are ignored.
 
     Returns conv_id, ready_turn, depth, turn, role, call_id, problems and
     json.  Ordering a conversation by ready_turn, depth, turn and call_id
@@ -109,7 +127,9 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     result, a repeated call id, a result without call, a repeated result, or
     calls that wait for each other (their depth is null).  Of several results
     for one call the earliest counts, and repeated calls share it; each other
-    one is a row of its own.  Null texts count as empty, and a null conv_id or
+    one is a row of its own.  Arguments that aren't JSON, repeat a name, hold
+    numbers too long to write out again or go on behind the object are kept
+    as text and named as a problem.  Null texts count as empty, and a null conv_id or
     call_id links to nothing.
     """
     calls = messages.filter("role = 'tool_call'").select(
@@ -135,6 +155,7 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     checked = (
         calls.join(linked, LINK, "left")
         .join(parameters, "tool", "left")
+        .withColumn("_exact", _exact("arguments"))
         .withColumn("_arguments", F.from_json("arguments", "map<string,variant>", {"mode": "PERMISSIVE"}))
         .select(
             "conv_id",
@@ -155,7 +176,9 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
             ).alias("problems"),
             F.to_json(
                 F.struct(
-                    F.try_parse_json("arguments").alias("arguments"),
+                    F.when(F.col("_exact"), F.try_parse_json("arguments"))
+                    .otherwise(F.col("arguments").cast("variant"))
+                    .alias("arguments"),
                     F.col("call_id").alias("id"),
                     F.col("_result.text").alias("result"),
                     F.lit("tool_call").alias("role"),

@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from spendlake.llm.bag_minhash import signatures
-from spendlake.llm.decontamination import find_contamination
+from spendlake.llm.decontamination import BLOCK_WORDS, find_contamination
 from spendlake.llm.exact_dedup import exact_duplicates
 from spendlake.llm.line_dedup import remove_spread_lines
 from spendlake.llm.near_dedup import near_duplicates
@@ -177,6 +177,16 @@ def test_contamination_matches_every_window(spark, docs, rows, empty):
     assert find_contamination(docs, benchmark.limit(0)).filter("contaminated").count() == 0
 
 
+def test_passages_of_very_long_texts_are_found_across_blocks(spark):
+    # Invented words; the passage lies across a block's end, the short item at the very end.
+    words = [f"w{k}" for k in range(3 * BLOCK_WORDS)]
+    words[BLOCK_WORDS - 7 : BLOCK_WORDS + 8] = [f"p{k}" for k in range(15)]
+    words[-2:] = ["last", "words"]
+    items = spark.createDataFrame([(1, " ".join(f"p{k}" for k in range(15))), (2, "last words")], "item_id int, text string")
+    found = find_contamination(spark.createDataFrame([(1, " ".join(words))], "doc_id int, text string"), items).first()
+    assert (found.n_words, found.n_hit, found.n_items) == (len(words), 17, 2)
+
+
 @pytest.fixture(scope="module")
 def odd_texts(spark):
     """Made-up character salads that cross every rule of a tokenizer's split pattern."""

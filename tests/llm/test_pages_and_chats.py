@@ -94,3 +94,24 @@ def test_every_result_comes_back(spark):
     assert unused == [
         (1, "repeated result", "x"), (2, "repeated result", ""), (3, alone, "y"), (3, alone, "y"), (4, alone, "y"), (5, alone, "w"), (5, alone, "z"),
     ]
+
+
+def test_no_argument_is_lost(spark):
+    # Made-up arguments: whole numbers in several forms, then text that can't be written as JSON without a loss.
+    whole = {"1.0": "1", "1e3": "1000.0", "123456789012345678901234567890": "123456789012345678901234567890"}
+    texts = ['{"x":1,"x":2}', '{"x":1e400}', '{"x":' + "7" * 45 + "}", '{"x":1} {"x":2}', '{"x":NaN}', '{"x":1', "", 'say "hi" ' * 50_000]
+    rows = [(1, k, "tool_call", None, f"c{k}", "add", a, None) for k, a in enumerate([f'{{"x":{n}}}' for n in whole] + texts)]
+    rows += [(1, 90, "tool_call", None, "half", "add", '{"x":1.5}', None), (1, 91, "tool_call", None, "null", "add", None, None)]
+    rows.append((1, 92, "tool_call", None, "long", "add", json.dumps({"x": 1, "note": '7"}e999{ \n' * 50_000}), None))
+    schemas = spark.createDataFrame([("add", "x", "integer", True)], "tool string, name string, type string, required boolean")
+    linked = {r.turn: r for r in link_tool_calls(spark.createDataFrame(rows, MESSAGES), schemas).collect()}
+    for turn, number in enumerate(whole.values()):
+        assert linked[turn].problems == ["no result"]
+        assert linked[turn].json.startswith(f'{{"arguments":{{"x":{number}}},')
+    for turn, text in enumerate(texts, len(whole)):
+        assert linked[turn].problems[0] in ("ambiguous arguments", "arguments are not a JSON object")
+        assert json.loads(linked[turn].json)["arguments"] == text
+    assert linked[90].problems == ["not integer: x", "no result"]
+    assert linked[91].problems == ["arguments are not a JSON object", "no result"]
+    assert linked[92].problems == ["unexpected note", "no result"]
+    assert json.loads(linked[92].json)["arguments"]["note"] == '7"}e999{ \n' * 50_000
