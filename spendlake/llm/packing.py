@@ -13,7 +13,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from string import ascii_letters, digits, punctuation
+from typing import TYPE_CHECKING
 from zlib import crc32
 
 import numpy as np
@@ -27,6 +28,9 @@ from spendlake.llm.words import slices
 from spendlake.sources.scratch import spill
 from spendlake.sources.tables import read_table
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 CAPACITY = 4096
 END_ID = 1
 SHARD_PIECES = 16_384
@@ -38,29 +42,38 @@ CACHED_CHARACTERS = 8_000_000
 WORDS_AT_ONCE = 50
 FINAL_MARKS = ".,;:!?"
 MARK = "\x01"
+ASCII = digits + ascii_letters + punctuation
 
 
 class TokenIds:
     """Token ids of texts as little-endian 32-bit numbers; each distinct word is encoded once."""
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer = self.plain = Tokenizer.from_str(vocabulary)
+        # Where all that normalising does to ASCII is to drop case, lower() does it faster.
+        normalizer = self.tokenizer.normalizer
+        self.folds = normalizer is not None and normalizer.normalize_str(ASCII) == ASCII.lower()
+        if self.folds:
+            self.plain = Tokenizer.from_str(vocabulary)
+            self.plain.normalizer = normalizers.Sequence([])
         self.known: dict[str, bytes] = {}
         self.held = 0
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+    def _encode_words(self, words: list[str], tokenizer: Tokenizer) -> Iterator[bytes]:
         """The ids of each word.
 
         Calls for some dozens of words at once are faster than one for each; a
         character of its own between them shows where each word's ids end.
         """
-        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        mark = tokenizer.encode(MARK, add_special_tokens=False).ids
         together = WORDS_AT_ONCE if len(mark) == 1 and not any(MARK in w for w in words) else 1
         joined = [f" {MARK} ".join(words[at : at + together]) for at in range(0, len(words), together)]
-        for found in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+        if self.folds and tokenizer is self.plain:
+            joined = [words.lower() for words in joined]
+        for found in tokenizer.encode_batch_fast(joined, add_special_tokens=False):
             ids = np.array(found.ids, "<u4")
             if together == 1:
                 yield ids.tobytes()
@@ -73,21 +86,26 @@ class TokenIds:
         """The tokenizer drops white space, so no token reaches across a space.
 
         Nor does one reach from a letter or digit to a sentence mark, so a
-        word and its final marks are encoded apart.  Case doesn't count.
+        word and its final marks are encoded apart.
         """
         if self.held > CACHED_CHARACTERS:
             self.known.clear()
             self.held = 0
-        cut = [t.split(" ") for t in texts]
-        whole = {}
-        for word in set().union(*cut).difference(self.known):
-            plain = word.lower() if word.isascii() else word
-            stem = plain.rstrip(FINAL_MARKS)
-            whole[word] = (stem, plain[len(stem) :]) if stem[-1:].isalnum() else (plain, "")
-        parts = list(set(chain.from_iterable(whole.values())).difference(self.known))
-        self.known.update(zip(parts, self._encode_words(parts)))
-        self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in whole.items())
-        self.held += sum(map(len, whole))
+        cut = [(t.lower() if self.folds and t.isascii() else t).split(" ") for t in texts]
+        new = set().union(*cut).difference(self.known)
+        marked = {}
+        for word in new:
+            stem = word.rstrip(FINAL_MARKS)
+            if len(stem) < len(word) and stem[-1:].isalnum():
+                marked[word] = stem
+        parts = new.difference(marked).union(marked.values(), {w[len(stem) :] for w, stem in marked.items()})
+        parts.difference_update(self.known)
+        ready = [w for w in parts if w.isascii()]
+        other = list(parts.difference(ready))
+        self.known.update(zip(ready, self._encode_words(ready, self.plain)))
+        self.known.update(zip(other, self._encode_words(other, self.tokenizer)))
+        self.known.update((w, self.known[stem] + self.known[w[len(stem) :]]) for w, stem in marked.items())
+        self.held += sum(map(len, new))
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
 
