@@ -43,3 +43,8 @@ def folder(spark, tmp_path_factory) -> str:
 def test_build_marts(spark, folder):
     counts = {r.table_name: r.row_count for r in jobs.build_marts(spark, folder).collect()}
     assert (counts["fact_purchase_orders"], counts["dim_supplier"]) == (6, 1)
+
+
+def test_compare_versions(spark, folder):
+    rows = jobs.compare_warehouse_versions(spark, folder).filter("table_name = 'fact_purchase_orders' and change = 'added'").collect()
+    assert sorted((r.row_key, r.change) for r in rows) == [(str(i), "added") for i in range(2, 6)]
