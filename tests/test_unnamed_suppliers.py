@@ -48,3 +48,8 @@ def test_build_marts(spark, folder):
 def test_compare_versions(spark, folder):
     rows = jobs.compare_warehouse_versions(spark, folder).filter("table_name = 'fact_purchase_orders' and change = 'added'").collect()
     assert sorted((r.row_key, r.change) for r in rows) == [(str(i), "added") for i in range(2, 6)]
+
+
+def test_rebuild_from_exports(spark, folder):
+    counts = {(r.layer, r.table_name): r.row_count for r in jobs.rebuild_warehouse_from_exports(spark, folder).collect()}
+    assert (counts["raw", "purchase_orders"], counts["marts", "fact_purchase_orders"], counts["marts", "dim_supplier"]) == (3, 3, 1)
