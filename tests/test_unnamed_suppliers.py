@@ -53,3 +53,8 @@ def test_compare_versions(spark, folder):
 def test_rebuild_from_exports(spark, folder):
     counts = {(r.layer, r.table_name): r.row_count for r in jobs.rebuild_warehouse_from_exports(spark, folder).collect()}
     assert (counts["raw", "purchase_orders"], counts["marts", "fact_purchase_orders"], counts["marts", "dim_supplier"]) == (3, 3, 1)
+
+
+def test_reconcile_views(spark, folder):
+    missing = {r.view_name: r.missing_lines for r in jobs.reconcile_published_views(spark, folder).collect()}
+    assert (missing["top_suppliers"], missing["spend_by_acquisition_method"]) == (4, 0)
