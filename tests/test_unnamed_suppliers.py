@@ -58,3 +58,8 @@ def test_rebuild_from_exports(spark, folder):
 def test_reconcile_views(spark, folder):
     missing = {r.view_name: r.missing_lines for r in jobs.reconcile_published_views(spark, folder).collect()}
     assert (missing["top_suppliers"], missing["spend_by_acquisition_method"]) == (4, 0)
+
+
+def test_refresh(spark, folder):
+    counts = {r.table_name: r.row_count for r in jobs.refresh_warehouse(spark, folder).collect()}
+    assert (counts["purchase_orders"], counts["rejected_rows"], counts["supplier_canonical"]) == (6, 0, 1)
