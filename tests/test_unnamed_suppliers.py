@@ -63,3 +63,9 @@ def test_reconcile_views(spark, folder):
 def test_refresh(spark, folder):
     counts = {r.table_name: r.row_count for r in jobs.refresh_warehouse(spark, folder).collect()}
     assert (counts["purchase_orders"], counts["rejected_rows"], counts["supplier_canonical"]) == (6, 0, 1)
+
+
+def test_update_with_new_extracts(spark, folder):
+    changes = {r.table_name: r for r in jobs.update_warehouse_with_new_extracts(spark, folder).collect()}
+    fact = changes["fact_purchase_orders"]
+    assert (fact.rows_before, fact.added_rows, fact.rows_after) == (2, 4, 6)
