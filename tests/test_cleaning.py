@@ -18,6 +18,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlake.functions import cleaning as C
+from spendlake.plans import staging
+from spendlake.sources.tables import read_raw
 
 NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 US_DATE = re.compile(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})")
@@ -214,3 +216,9 @@ def test_location_rules(spark, part):
              "x\n(1;2)", "a\nb\nc", None]
     values = cases + random_strings(list("0123456789\n(), .-"), 300, 14, seed=9)
     check(spark, values, lambda c: C.location_parts(c)[part], lambda s: py_location(s)[index])
+
+
+def test_parse_is_split_into_methods_that_get_compiled(spark, root):
+    staging.parse_export(read_raw(spark, root))
+    # The just-in-time compiler skips methods above 8000 bytes.
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
