@@ -56,7 +56,8 @@ def segment_pipeline(smoothing: float = 1.0) -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCol="segment_code", outputCol="label", handleInvalid="skip"),
-            RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern="[^a-z0-9_]+", minTokenLength=2),
+            # Finding the words is many times faster than splitting at what lies between them.
+            RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern="[a-z0-9_]+", gaps=False, minTokenLength=2),
             StopWordsRemover(inputCol="_tokens", outputCol="_words"),
             HashingTF(inputCol="_words", outputCol="features", numFeatures=HASH_FEATURES, binary=True),
             NaiveBayes(modelType="multinomial", smoothing=smoothing, labelCol="label", featuresCol="features"),
