@@ -222,3 +222,14 @@ def test_parse_is_split_into_methods_that_get_compiled(spark, root):
     staging.parse_export(read_raw(spark, root))
     # The just-in-time compiler skips methods above 8000 bytes.
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_repair_takes_one_projection_for_all_rounds(spark):
+    df = spark.range(1).select(F.col("id").cast("string").alias("a"), F.lit(1).alias("b"))
+
+    def projections(rounds: int) -> int:
+        plan = C.with_mojibake_repaired(df, ["a"], rounds)._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("Project [")
+
+    # Every projection copies all columns of a row.
+    assert projections(5) == projections(1)
