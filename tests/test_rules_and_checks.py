@@ -9,6 +9,7 @@ import pytest
 
 from spendlake.functions.sql_functions import register_cleaning_functions
 from spendlake.operators.checks import functional_dependency
+from spendlake.plans import quality
 from spendlake.plans.quality import creation_date_coverage
 
 
@@ -40,3 +41,27 @@ def test_coverage_reports_lines_outside_the_fiscal_years(spark):
     lines = spark.createDataFrame(list(enumerate(days)), "raw_row_id bigint, creation_date date")
     found = {r.raw_row_id: r.fiscal_year for r in creation_date_coverage(lines).collect()}
     assert found == {0: "2011-2012", 3: "2015-2016"}
+
+
+def shuffles(df) -> int:
+    return df.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
+def test_key_checks_share_one_grouping(spark):
+    ids = spark.createDataFrame([(1,), (2,), (2,), (3,)], "raw_row_id bigint")
+    lines = spark.createDataFrame([(1, "a"), (2, None), (9, "b"), (9, "b"), (9, "")], "raw_row_id bigint, unspsc_code string")
+    codes = spark.createDataFrame([("a",), (None,), (None,)], "unspsc_code string")
+    tables = {
+        "purchase_orders": ids, "rejected_rows": ids.filter("false"), "po_classification": lines, "bridge_po_classification": lines, "dim_unspsc": codes,
+    }
+    orphans = quality.foreign_key_report(tables, ids)
+    assert {tuple(r) for r in orphans.collect()} == {
+        ("rejected_rows.raw_row_id", 0), ("po_classification.raw_row_id", 3), ("bridge_po_classification.unspsc_code", 3),
+    }
+    repeated = quality.unique_key_report(tables, ids)
+    assert {tuple(r) for r in repeated.collect()} == {
+        ("po_raw", "raw_row_id", 1), ("rejected_rows", "raw_row_id", 0), ("po_classification", "raw_row_id,unspsc_code", 1),
+        ("dim_unspsc", "unspsc_code", 1), ("bridge_po_classification", "raw_row_id,unspsc_code", 1),
+    }
+    # Keys, then counts, however many tables are checked.
+    assert shuffles(orphans) == shuffles(repeated) == 2
