@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.sources.scratch import write_table
+from spendlake.sources.scratch import spill, write_table
 
 BITS = 6
 LINES_PER_FILE = 1_000_000
@@ -52,8 +52,10 @@ def write_clustered(fact: DataFrame, folder: str, files: int | None = None) -> D
     """Write ``fact`` sorted by supplier and creation date together, and read it back.
 
     Within a key, lines are sorted by supplier and date, so that one huge
-    supplier is cut by date into as many files as it needs.
+    supplier is cut by date into as many files as it needs.  Counting,
+    sampling and sorting each read the lines, so these are written first.
     """
+    fact = spill(fact, "unclustered-lines")
     order = ["_cluster", "supplier_code", "creation_date_key"]
     files = files or max(fact.count() // LINES_PER_FILE, FEWEST_FILES)
     keyed = fact.withColumn("_cluster", clustering_key(fact, "supplier_code", "creation_date_key"))

@@ -89,6 +89,18 @@ def test_clustered_fact_reads_few_files(spark):
     assert read("hot", *month) < 0.1
 
 
+def test_clustering_works_out_each_line_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def code(i: int) -> str:
+        seen.add(1)
+        return str(i % 7)
+
+    lines = spark.range(500).select(F.udf(code)("id").alias("supplier_code"), F.lit(date(2014, 1, 1)).alias("creation_date_key"))
+    written = clustering.write_clustered(lines, os.path.join(shared_folder(spark, "test-clustered"), new_run_id()))
+    assert (written.count(), seen.value) == (500, 500)
+
+
 def test_large_lookups_are_salted(spark):
     lines = spark.range(1000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
     lookup = spark.range(500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
