@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlake import jobs
 from spendlake.operators import lookups
 from spendlake.plans import clustering, cube, marts, versions, votes
-from spendlake.sources.scratch import new_run_id, shared_folder
+from spendlake.sources.scratch import new_run_id, shared_folder, write_table
 
 LINE = (
     "arrival_month date, supplier_code string, normalized_unspsc string, supplier_name string, commodity_title string, "
@@ -101,6 +101,12 @@ def test_clustering_works_out_each_line_once(spark):
     assert (written.count(), seen.value) == (500, 500)
 
 
+def test_written_tables_are_compressed_well(spark, tmp_path):
+    write_table(spark.range(10), str(tmp_path / "t"))
+    files = list((tmp_path / "t").glob("*.parquet"))
+    assert files and all(".zstd." in f.name for f in files)
+
+
 def test_large_lookups_are_salted(spark):
     lines = spark.range(1000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
     lookup = spark.range(500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
